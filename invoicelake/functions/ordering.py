@@ -11,6 +11,8 @@ join whose size is bounded by the number of partitions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,3 +38,50 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     return joined.withColumn(
         name, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local") + 1).cast("bigint")
     ).drop("_mid", "_part", "_local", "_start")
+
+
+def lag_within_key(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row with the same ``keys`` in ``order``.
+
+    Equivalent to ``lag(value) over (partition by keys order by order)``, but a
+    key holding a large share of the rows is not funnelled into one task:
+
+    1. range-partition and sort by (keys, order), so one key's rows may span
+       several consecutive partitions;
+    2. take the lag inside each (partition, key) run - a window whose groups
+       are bounded by the partition size;
+    3. the first row of a run takes the last row of the previous non-empty
+       partition when it has the same key (a table with one row per
+       partition, broadcast).
+
+    The ordering columns should be unique within a key.
+    """
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    sort_cols = [F.col(c) for c in keys + order]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright(F.col("_mid"), 33)
+    )
+    run = Window.partitionBy("_part", *keys).orderBy("_mid")
+    local = tagged.withColumns(
+        {"_prev_mid": F.lag("_mid").over(run), "_local_lag": F.lag(value).over(run)}
+    )
+    last_of_part = tagged.groupBy("_part").agg(
+        F.max_by(F.struct(*[F.col(k) for k in keys], F.col(value).alias("_v")), F.col("_mid")).alias("_last")
+    )
+    boundary = last_of_part.select(
+        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before")
+    )
+    joined = local.join(F.broadcast(boundary), "_part", "left")
+    same_key = reduce(lambda a, b: a & b, [F.col(f"_before.{k}").eqNullSafe(F.col(k)) for k in keys])
+    carried = F.when(F.col("_before").isNotNull() & same_key, F.col("_before._v"))
+    return joined.withColumn(
+        out, F.when(F.col("_prev_mid").isNull(), carried).otherwise(F.col("_local_lag"))
+    ).drop("_mid", "_part", "_prev_mid", "_local_lag", "_before")
