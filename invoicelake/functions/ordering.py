@@ -85,3 +85,58 @@ def lag_within_key(
     return joined.withColumn(
         out, F.when(F.col("_prev_mid").isNull(), carried).otherwise(F.col("_local_lag"))
     ).drop("_mid", "_part", "_prev_mid", "_local_lag", "_before")
+
+
+def rank_within_key(df: DataFrame, key: str, value: str, out: str = "_rank", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 0-based position of each row within its ``key`` when sorted by ``value``.
+
+    A distributed sort: rows are range-partitioned by (key, value), so a key
+    with many rows spans several partitions; per (partition, key) run the
+    row count is taken (a table of at most keys + partitions rows) and
+    turned into the run's starting offset within its key.
+    """
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(n, F.col(key), F.col(value)).sortWithinPartitions(key, value)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
+        "_part", F.shiftright(F.col("_mid"), 33)
+    )
+    runs = tagged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    offsets = runs.select(
+        "_part",
+        key,
+        "_first",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    joined = tagged.join(offsets, ["_part", key])
+    return joined.withColumn(out, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint")).drop(
+        "_mid", "_part", "_first", "_offset"
+    )
+
+
+def exact_percentiles(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact percentiles of non-NULL ``value`` per ``key`` by linear interpolation.
+
+    For a key with n values sorted ascending, percentile p is read at
+    position p*(n-1) (0-based), interpolating between its two neighbours.
+    Only the rows at those positions are kept before the final aggregation.
+    """
+    vals = df.select(key, value).filter(F.col(value).isNotNull())
+    ranked = rank_within_key(vals, key, value, "_r")
+    sizes = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    with_n = ranked.join(sizes, key)
+    aggs = []
+    keep = F.lit(False)
+    for name, p in probs.items():
+        pos = F.lit(p) * (F.col("_cnt") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        keep = keep | (F.col("_r") == lo) | (F.col("_r") == hi)
+        v_lo = F.max(F.when(F.col("_r") == lo, F.col(value)))
+        v_hi = F.max(F.when(F.col("_r") == hi, F.col(value)))
+        frac = F.max(pos - lo)
+        aggs.append((v_lo + frac * (v_hi - v_lo)).alias(name))
+    return with_n.filter(keep).groupBy(key).agg(*aggs)
