@@ -46,7 +46,12 @@ def planned_run(spark: SparkSession, tables_dir: str) -> tuple[ingest.IngestionP
 
 
 def execute_ingestion(
-    spark: SparkSession, store: TableStore, files: DataFrame, run_id: str, run_ts: datetime
+    spark: SparkSession,
+    store: TableStore,
+    files: DataFrame,
+    run_id: str,
+    run_ts: datetime,
+    order: tuple[str, ...] = ("file_path",),
 ) -> ingest.IngestionPlan:
     """Run one ingestion against the store and commit its results atomically.
 
@@ -65,11 +70,11 @@ def execute_ingestion(
             F.col("extraction_file_path").alias("file_path"), "json_hash"
         )
     scratch = f"{store.root}/_runs/{run_id}"
-    ingest.classify(ingest.parse_files(files), registry, loaded).write.mode("overwrite").parquet(
+    ingest.classify(ingest.parse_files(files), registry, loaded, order).write.mode("overwrite").parquet(
         f"{scratch}/classified"
     )
     classified = spark.read.parquet(f"{scratch}/classified")
-    plan = ingest.plan_ingestion(files, registry, raw, run_id, F.lit(run_ts), classified=classified)
+    plan = ingest.plan_ingestion(files, registry, raw, run_id, F.lit(run_ts), classified=classified, order=order)
     plan.dead_letter.write.mode("overwrite").parquet(f"{store.root}/dead_letter/{run_id}")
     store.commit(
         replace={"raw_extractions": plan.raw, "file_registry": plan.registry},

@@ -67,22 +67,30 @@ class IngestionPlan:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Landing files with their parse result and failure reason (NULL when loadable)."""
+    carried = [c for c in ("modified_at",) if c in files.columns]
     parsed = files.select(
-        "file_path", "file_name", "content", parse_extraction(F.col("content")).alias("p")
+        "file_path", "file_name", *carried, "content", parse_extraction(F.col("content")).alias("p")
     )
     reason = (
         F.when(~F.col("is_object"), F.lit("invalid_json"))
         .when(F.col("pdf_hash").isNull() | (F.col("pdf_hash") == ""), F.lit("missing_pdf_hash"))
     )
-    return parsed.select("file_path", "file_name", "content", "p.*").withColumn("fail_reason", reason)
+    return parsed.select("file_path", "file_name", *carried, "content", "p.*").withColumn("fail_reason", reason)
 
 
-def classify(parsed: DataFrame, registry: DataFrame, already_loaded: DataFrame | None = None) -> DataFrame:
+def classify(
+    parsed: DataFrame,
+    registry: DataFrame,
+    already_loaded: DataFrame | None = None,
+    order: tuple[str, ...] = ("file_path",),
+) -> DataFrame:
     """Add ``previous_hash`` (hash current before the file) and ``ingestion_status``.
 
     ``already_loaded`` holds (file_path, json_hash) pairs that committed runs
     have processed; such files are logged as skipped and take no part in the
-    ordering, so re-running a finished run changes nothing.
+    ordering, so re-running a finished run changes nothing.  ``order`` gives
+    the order files are taken in (path order for a drop, arrival order for a
+    stream).
     """
     valid = parsed.filter(F.col("fail_reason").isNull())
     failed = parsed.filter(F.col("fail_reason").isNotNull())
@@ -93,7 +101,7 @@ def classify(parsed: DataFrame, registry: DataFrame, already_loaded: DataFrame |
             {"previous_hash": F.col("json_hash"), "ingestion_status": F.lit(SKIPPED)}
         )
         valid = valid.join(seen, ["file_path", "json_hash"], "left_anti")
-    lagged = lag_within_key(valid, ["pdf_hash"], ["file_path"], "json_hash", "_run_previous")
+    lagged = lag_within_key(valid, ["pdf_hash"], list(order), "json_hash", "_run_previous")
     reg = registry.select("pdf_hash", F.col("current_json_hash").alias("_registry_hash"))
     with_reg = lagged.join(reg, "pdf_hash", "left")
     previous = F.coalesce(F.col("_run_previous"), F.col("_registry_hash"))
@@ -123,6 +131,7 @@ def plan_ingestion(
     run_id: str,
     run_ts: Column,
     classified: DataFrame | None = None,
+    order: tuple[str, ...] = ("file_path",),
 ) -> IngestionPlan:
     """Plan one run over a drop of landing files against the current state.
 
@@ -130,7 +139,7 @@ def plan_ingestion(
     of the same files, so the parse runs once per file.
     """
     if classified is None:
-        classified = classify(parse_files(files), registry)
+        classified = classify(parse_files(files), registry, order=order)
     ok = F.col("ingestion_status") != FAILED
     log = classified.select(
         F.col("file_name").alias("extraction_file_name"),
@@ -155,7 +164,7 @@ def plan_ingestion(
             F.max_by(
                 F.struct("json_hash", "pdf_file_name", "pdf_path", "model_name", "prompt_path",
                          "file_name", "file_path", "content"),
-                F.col("file_path"),
+                F.struct(*[F.col(c) for c in order]),
             ).alias("f"),
             F.count(F.lit(1)).alias("_loads"),
         )
