@@ -77,3 +77,19 @@ def snapshot_residences_scd2_job(spark: SparkSession, tables_dir: str) -> DataFr
     return out.select(
         "address_id", *RESIDENCE_CHECKED, "dbt_scd_id", "dbt_updated_at", "dbt_valid_from", "dbt_valid_to"
     )
+
+
+def build_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole model build over the raw table; one row count per relation."""
+    from pyspark.sql import functions as F
+
+    from invoicelake.plans.build import build_warehouse
+
+    store = seed_store(spark, tables_dir, new_run_dir(spark, "build"))
+    result = build_warehouse(
+        store,
+        read_table(spark, tables_dir, "residences"),
+        read_table(spark, tables_dir, "career_stages"),
+        F.localtimestamp(),
+    )
+    return result.counts

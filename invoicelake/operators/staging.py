@@ -23,7 +23,13 @@ PAYLOAD = "_payload"
 
 
 def with_payload(raw: DataFrame) -> DataFrame:
-    """Add the parsed payload column (VARIANT; NULL when the text is not JSON)."""
+    """Add the parsed payload column (VARIANT; NULL when the text is not JSON).
+
+    A raw relation that already carries the parsed payload (for example one
+    materialised once per build) is used as is, so the text is parsed once.
+    """
+    if PAYLOAD in raw.columns:
+        return raw
     return raw.withColumn(PAYLOAD, F.try_parse_json("raw_json"))
 
 

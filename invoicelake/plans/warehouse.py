@@ -3,7 +3,7 @@
 Each relation is a function of the ones before it, so Catalyst sees the
 whole chain (raw scan -> JSON paths -> aggregation -> joins) and prunes
 columns back to the Parquet scan.  Nothing is materialised here; callers
-decide what to write (see :mod:`invoicelake.operators.build`).
+decide what to write (see :mod:`invoicelake.plans.build`).
 """
 
 from __future__ import annotations
@@ -81,5 +81,9 @@ class Warehouse:
     def dim_merchants(self) -> DataFrame:
         return marts.build_dim_merchants(self.fct_orders)
 
+    def use(self, relation: str, df: DataFrame) -> None:
+        """Serve ``relation`` from ``df`` (e.g. a table just written) instead of recomputing it."""
+        self.__dict__[relation] = df
+
     def dim_date(self) -> DataFrame:
         return marts.build_dim_date(self.raw.sparkSession)

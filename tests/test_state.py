@@ -100,3 +100,19 @@ def test_snapshot_rerun_adds_nothing(spark, sf001, scratch_dir):
     cols = ["address_id", "dbt_valid_from", "dbt_valid_to", "city", "is_verified"]
     assert sorted(map(tuple, one.read("s").select(cols).collect())) == sorted(
         map(tuple, store.read("s").select(cols).collect()))
+
+
+def test_build_counts_match_relations(spark, sf001):
+    from invoicelake.jobs import warehouse_jobs as W
+
+    counts = {r.relation: r.row_count for r in state_jobs.build_warehouse_job(spark, sf001).collect()}
+    jobs = {
+        "stage_documents": W.stage_documents_job, "stage_components": W.stage_components_job,
+        "stage_tax_breakdown": W.stage_tax_breakdown_job, "stage_entities": W.stage_entities_job,
+        "stage_detected_fields": W.stage_detected_fields_job, "stage_dq_issues": W.stage_dq_issues_job,
+        "consolidate_orders": W.consolidate_orders_job, "classify_components": W.classify_components_job,
+        "build_fct_orders": W.fct_orders_job, "build_fct_order_lines": W.fct_order_lines_job,
+        "build_fct_order_fees": W.fct_order_fees_job, "build_dim_merchants": W.dim_merchants_job,
+        "build_dim_date": W.dim_date_job,
+    }
+    assert counts == {name: job(spark, sf001).count() for name, job in jobs.items()}
