@@ -86,3 +86,13 @@ def stable_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-line preview of each document."""
     return _documents(spark, tables_dir).select("doc_id", T.preview(F.col("text")).alias("preview"))
+
+
+def extract_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepare every document for extraction and write the requests (no model configured)."""
+    from invoicelake.operators.extraction import plan_extraction, write_extraction_results
+    from invoicelake.sources.tables import new_run_dir
+
+    planned = plan_extraction(_documents(spark, tables_dir))
+    write_extraction_results(planned, new_run_dir(spark, "extraction") + "/results")
+    return planned.drop("clean_text")
