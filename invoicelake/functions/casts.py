@@ -98,3 +98,69 @@ def to_timestamp_ntz(c: Column) -> Column:
             sec_txt.cast("decimal(16,6)"),
         ),
     )
+
+
+# The same rules as SQL text, for building wide projections with one
+# ``selectExpr`` call (far fewer driver round trips than Column objects).
+
+
+def _lit_regex(pattern: str) -> str:
+    if "'" in pattern:
+        raise ValueError("pattern must not contain a quote")
+    return f"r'{pattern}'"
+
+
+def strip_ws_sql(x: str) -> str:
+    return f"regexp_replace({x}, {_lit_regex(_WS)}, '')"
+
+
+def double_sql(x: str) -> str:
+    t = strip_ws_sql(x)
+    return (
+        f"CASE WHEN {t} RLIKE {_lit_regex(_NUMBER)} THEN try_cast(regexp_replace({t}, '_', '') AS DOUBLE) "
+        f"WHEN {t} RLIKE {_lit_regex(_SPECIAL)} "
+        f"THEN try_cast(regexp_replace(lower({t}), r'^([+-]?)inf$', '$1infinity') AS DOUBLE) END"
+    )
+
+
+def int_sql(x: str) -> str:
+    d = double_sql(x)
+    return (
+        f"CASE WHEN NOT isnan({d}) AND round({d}, 0) BETWEEN -2147483648 AND 2147483647 "
+        f"THEN CAST(round({d}, 0) AS INT) END"
+    )
+
+
+def bool_sql(x: str) -> str:
+    true = ", ".join(f"'{v}'" for v in _TRUE)
+    false = ", ".join(f"'{v}'" for v in _FALSE)
+    return f"CASE WHEN lower({x}) IN ({true}) THEN true WHEN lower({x}) IN ({false}) THEN false END"
+
+
+def timestamp_ntz_sql(x: str) -> str:
+    t = strip_ws_sql(x)
+    pat = _lit_regex(_TIMESTAMP)
+
+    def g(i: int) -> str:
+        return f"regexp_extract({t}, {pat}, {i})"
+
+    def or_zero(i: int) -> str:
+        return f"CASE WHEN {g(i)} != '' THEN {g(i)} ELSE '0' END"
+
+    sec = f"CAST(concat({or_zero(6)}, '.', rpad(substring({g(7)}, 1, 6), 6, '0')) AS DECIMAL(16,6))"
+    return (
+        f"CASE WHEN {t} RLIKE {pat} THEN try_make_timestamp_ntz("
+        f"CAST({g(1)} AS INT), CAST({g(2)} AS INT), CAST({g(3)} AS INT), "
+        f"CAST({or_zero(4)} AS INT), CAST({or_zero(5)} AS INT), {sec}) END"
+    )
+
+
+def typed_sql(kind: str, text_sql: str) -> str:
+    """Typed value of a text expression: string, double, int, bool or timestamp."""
+    return {
+        "string": lambda x: x,
+        "double": double_sql,
+        "int": int_sql,
+        "bool": bool_sql,
+        "timestamp": timestamp_ntz_sql,
+    }[kind](text_sql)

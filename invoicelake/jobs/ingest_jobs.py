@@ -18,7 +18,7 @@ from invoicelake.functions.text import strip_code_fence
 from invoicelake.operators import ingest
 from invoicelake.sources.landing import read_landing_table
 from invoicelake.sources.state import TableStore
-from invoicelake.sources.tables import new_run_dir, read_table
+from invoicelake.sources.tables import new_run_dir, read_table, spread
 
 
 def run_stamp(files: DataFrame, raw: DataFrame, registry: DataFrame) -> tuple[str, datetime]:
@@ -33,7 +33,7 @@ def run_stamp(files: DataFrame, raw: DataFrame, registry: DataFrame) -> tuple[st
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
-    files = read_landing_table(spark, tables_dir)
+    files = spread(read_landing_table(spark, tables_dir), "file_path")
     registry = read_table(spark, tables_dir, "file_registry")
     raw = read_table(spark, tables_dir, "raw_extractions")
     return files, registry, raw
@@ -136,7 +136,7 @@ def ingest_validation_report_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def ingest_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files that cannot be loaded, with the reason."""
-    files = read_landing_table(spark, tables_dir)
+    files = spread(read_landing_table(spark, tables_dir), "file_path")
     parsed = ingest.parse_files(files)
     return parsed.filter(F.col("fail_reason").isNotNull()).select(
         "file_path", "file_name", F.col("fail_reason").alias("reason"), "content"
@@ -145,7 +145,7 @@ def ingest_dead_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canonical_json_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout- and key-order-independent content hash of every landing file."""
-    files = read_landing_table(spark, tables_dir)
+    files = spread(read_landing_table(spark, tables_dir), "file_path")
     return files.select("file_path", parse_extraction(F.col("content")).getField("json_hash").alias("json_hash"))
 
 

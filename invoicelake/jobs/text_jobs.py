@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from invoicelake.functions import text as T
 from invoicelake.functions.keys import hash_token, sha256_hex, stable_bucket
 from invoicelake.functions.ordering import with_position
-from invoicelake.sources.tables import read_table
+from invoicelake.sources.tables import read_table, spread
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents")
+    return spread(read_table(spark, tables_dir, "documents"), "doc_id")
 
 
 def content_hashes(documents: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def consolidate_orders(documents: DataFrame) -> DataFrame:
     true if any document says true, false if some say false and none true,
     NULL if all are NULL.  Documents with neither key are dropped.
     """
-    keyed = documents.withColumn(ORDER_KEY, order_key_expr()).filter(F.col(ORDER_KEY).isNotNull())
+    keyed = documents.withColumn(ORDER_KEY, order_key_expr())
     aggs = (
         [F.max(c).alias(c) for c in _MAX_TEXT]
         + [
@@ -91,8 +91,12 @@ def consolidate_orders(documents: DataFrame) -> DataFrame:
         ]
         + [F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in SUMMED_AMOUNTS]
         + [F.max("loaded_at").alias("latest_loaded_at")]
+        + [F.max(F.col(ORDER_KEY).isNotNull()).alias("_keyed")]
     )
-    return keyed.groupBy(ORDER_KEY).agg(*aggs)
+    # Documents without a key are dropped after the aggregation, through an
+    # aggregate flag: a filter on the key itself would be pushed below the
+    # aggregation into the JSON projection and parse every payload twice.
+    return keyed.groupBy(ORDER_KEY).agg(*aggs).filter(F.col("_keyed")).drop("_keyed")
 
 
 # Component type lists per business group, in the order the groups are tested.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoicelake.functions.casts import to_bool, to_double, to_int, to_timestamp_ntz
+from invoicelake.functions.casts import to_bool, to_double, to_int, to_timestamp_ntz, typed_sql
 
 PAYLOAD = "_payload"
 
@@ -127,12 +127,18 @@ DOCUMENT_FIELDS = [
 ]
 
 
+def field_sql(kind: str, var: str, path: str) -> str:
+    """SQL text of a typed JSON path read (the projection is built as SQL text so a
+    wide relation costs one planning call instead of hundreds)."""
+    return typed_sql(kind, f"try_variant_get({var}, '{path}', 'string')")
+
+
 def stage_documents(raw: DataFrame) -> DataFrame:
     """One typed row per raw document (the document-level staging relation)."""
     p = with_payload(raw)
-    return p.select(
+    return p.selectExpr(
         *RAW_COLUMNS,
-        *[_typed(kind, PAYLOAD, path).alias(name) for name, path, kind in DOCUMENT_FIELDS],
+        *[f"{field_sql(kind, PAYLOAD, path)} AS {name}" for name, path, kind in DOCUMENT_FIELDS],
     )
 
 
@@ -151,8 +157,8 @@ def _explode_array(raw: DataFrame, array_path: str, index_name: str, extra: list
     )
 
 
-def _element_fields(fields: list[tuple[str, str]]) -> list[Column]:
-    return [_typed(kind, "_elem", f"$.{name}").alias(name) for name, kind in fields]
+def _element_fields(fields: list[tuple[str, str]]) -> list[str]:
+    return [f"{field_sql(kind, '_elem', '$.' + name)} AS {name}" for name, kind in fields]
 
 
 COMPONENT_FIELDS = [
@@ -191,7 +197,7 @@ def stage_components(raw: DataFrame) -> DataFrame:
         "component_index",
         [jtext(PAYLOAD, "$.extraction_metadata.source_platform").alias("source_platform"), "loaded_at"],
     )
-    typed = e.select(
+    typed = e.selectExpr(
         "document_id",
         "pdf_hash",
         "json_hash",
@@ -227,7 +233,7 @@ def stage_tax_breakdown(raw: DataFrame) -> DataFrame:
     for tax lines since they carry no unit price.
     """
     e = _explode_array(raw, "$.tax_breakdown", "tax_index", [])
-    typed = e.select(
+    typed = e.selectExpr(
         "document_id", "pdf_hash", "json_hash", "order_id", "merge_key", "tax_index",
         *_element_fields(TAX_FIELDS),
     )
@@ -265,7 +271,7 @@ ENTITY_FIELDS = [
 def stage_entities(raw: DataFrame) -> DataFrame:
     """One row per element of ``entities``."""
     e = _explode_array(raw, "$.entities", "entity_index", [])
-    return e.select(
+    return e.selectExpr(
         "document_id", "pdf_hash", "json_hash", "order_id", "merge_key", "entity_index",
         *_element_fields(ENTITY_FIELDS),
     )
@@ -285,7 +291,7 @@ DETECTED_FIELDS = [
 def stage_detected_fields(raw: DataFrame) -> DataFrame:
     """One row per element of ``raw_detected_fields``."""
     e = _explode_array(raw, "$.raw_detected_fields", "detected_field_index", [])
-    return e.select(
+    return e.selectExpr(
         "document_id", "pdf_hash", "json_hash", "order_id", "merge_key", "detected_field_index",
         *_element_fields(DETECTED_FIELDS),
     )

@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicelake.operators import conform, marts, staging
-from invoicelake.sources.tables import read_table
+from invoicelake.sources.state import TableStore
+from invoicelake.sources.tables import read_table, spread
 
 
 class Warehouse:
@@ -27,11 +28,27 @@ class Warehouse:
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Warehouse":
         return cls(
-            read_table(spark, tables_dir, "raw_extractions"),
+            spread(read_table(spark, tables_dir, "raw_extractions"), "document_id"),
             read_table(spark, tables_dir, "residences"),
             read_table(spark, tables_dir, "career_stages"),
         )
 
+    @classmethod
+    def from_store(cls, store: TableStore, residences: DataFrame, career_stages: DataFrame) -> "Warehouse":
+        """A warehouse whose intermediate and mart relations are the tables written in ``store``."""
+        wh = cls(store.read("raw_extractions"), residences, career_stages)
+        for relation, table in [
+            ("consolidated_orders", "consolidate_orders"),
+            ("classified_components", "classify_components"),
+            ("fct_orders", "fct_orders"),
+            ("fct_order_lines", "fct_order_lines"),
+            ("fct_order_fees", "fct_order_fees"),
+            ("dim_merchants", "dim_merchants"),
+        ]:
+            if store.exists(table):
+                wh.use(relation, store.read(table))
+        return wh
+
     @cached_property
     def stage_documents(self) -> DataFrame:
         return staging.stage_documents(self.raw)

@@ -40,3 +40,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the shared work area for one run."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over all cores before CPU-heavy per-row work (JSON parsing).
+
+    A large table arrives in many splits and is returned unchanged; a table
+    stored in a few row groups would otherwise be parsed by a few tasks, so
+    it is hash-partitioned on ``key`` (deterministic, so a lost task
+    recomputes the same rows).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
