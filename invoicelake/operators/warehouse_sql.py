@@ -263,3 +263,19 @@ WHERE json_type(s.raw_json, '$.data_quality.{key}') = 'ARRAY'"""
         ("possible_parsing_issues", "possible_parsing_issue"),
     ]
 )
+
+
+def _document_field_sql(name: str, path: str, kind: str) -> str:
+    text = f"raw_json->>'{path}'"
+    duck_type = {"double": "double", "int": "integer", "bool": "boolean", "timestamp": "timestamp"}.get(kind)
+    return f"{text} AS {name}" if duck_type is None else f"try_cast({text} as {duck_type}) AS {name}"
+
+
+def _stage_documents_sql() -> str:
+    from invoicelake.operators.staging import DOCUMENT_FIELDS, RAW_COLUMNS
+
+    fields = ", ".join(_document_field_sql(n, p, k) for n, p, k in DOCUMENT_FIELDS)
+    return f"SELECT {', '.join(RAW_COLUMNS)}, {fields} FROM raw_extractions"
+
+
+STAGE_DOCUMENTS_SQL = _stage_documents_sql()

@@ -9,6 +9,7 @@ from invoicelake.operators import warehouse_sql as sql
 from tests.oracle import assert_matches_sql
 
 CASES = [
+    (jobs.stage_documents_job, sql.STAGE_DOCUMENTS_SQL),
     (jobs.stage_components_job, sql.STAGE_COMPONENTS_SQL),
     (jobs.stage_tax_breakdown_job, sql.STAGE_TAX_BREAKDOWN_SQL),
     (jobs.stage_entities_job, sql.STAGE_ENTITIES_SQL),
