@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.operators import quality
 from invoicelake.operators.quality import RelationTests
+from invoicelake.operators.staging import with_payload
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.tables import read_table
 
@@ -82,8 +83,14 @@ def mart_relationship_failures(wh: Warehouse) -> DataFrame:
 
 
 def run_quality_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every declared and singular test with its number of failing rows."""
+    """Every declared and singular test with its number of failing rows.
+
+    The parsed payload is checkpointed (reliably, in the shared checkpoint
+    folder) so the many test queries read it instead of re-parsing JSON.
+    """
     wh = Warehouse.from_tables(spark, tables_dir)
+    parsed = with_payload(wh.raw).checkpoint(eager=True)
+    wh = Warehouse(parsed, wh.residences, wh.career_stages)
     return quality_report(wh, read_table(spark, tables_dir, "file_registry"))
 
 
