@@ -9,7 +9,7 @@ from invoicelake.operators import quality
 from invoicelake.operators.quality import RelationTests
 from invoicelake.operators.staging import with_payload
 from invoicelake.plans.warehouse import Warehouse
-from invoicelake.sources.tables import read_table
+from invoicelake.sources.tables import read_table, work_root
 
 COMPONENT_GROUPS = (
     "item", "modifier", "delivery_fee", "service_fee", "tip", "discount", "deposit", "refund", "tax",
@@ -89,6 +89,7 @@ def run_quality_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder) so the many test queries read it instead of re-parsing JSON.
     """
     wh = Warehouse.from_tables(spark, tables_dir)
+    work_root(spark)
     parsed = with_payload(wh.raw).checkpoint(eager=True)
     wh = Warehouse(parsed, wh.residences, wh.career_stages)
     return quality_report(wh, read_table(spark, tables_dir, "file_registry"))
