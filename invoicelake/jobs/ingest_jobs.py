@@ -18,15 +18,19 @@ from invoicelake.functions.text import strip_code_fence
 from invoicelake.operators import ingest
 from invoicelake.sources.landing import read_landing_table
 from invoicelake.sources.state import TableStore
-from invoicelake.sources.tables import new_run_dir, read_table, spread
+from invoicelake.sources.tables import new_run_dir, read_table, spread, work_root
 
 
 def run_stamp(files: DataFrame, raw: DataFrame, registry: DataFrame) -> tuple[str, datetime]:
     """Run id and time of a run over a drop: the newest file's time, kept after every earlier load."""
-    newest_file = files.agg(F.max("modified_at")).first()[0]
-    newest_load = raw.select(F.col("loaded_at").alias("t")).unionByName(
-        registry.select(F.col("last_loaded_at").alias("t"))
-    ).agg(F.max("t")).first()[0]
+    rows = (
+        files.agg(F.max("modified_at").alias("t")).withColumn("source", F.lit("files"))
+        .unionByName(raw.agg(F.max("loaded_at").alias("t")).withColumn("source", F.lit("loads")))
+        .unionByName(registry.agg(F.max("last_loaded_at").alias("t")).withColumn("source", F.lit("loads")))
+        .collect()
+    )
+    newest_file = max((r["t"] for r in rows if r["source"] == "files" and r["t"] is not None), default=None)
+    newest_load = max((r["t"] for r in rows if r["source"] == "loads" and r["t"] is not None), default=None)
     candidates = [t for t in (newest_file, newest_load and newest_load + timedelta(seconds=1)) if t]
     ts = max(candidates) if candidates else datetime(1970, 1, 1)
     return f"run_{ts:%Y%m%dT%H%M%S}", ts
@@ -40,9 +44,16 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def planned_run(spark: SparkSession, tables_dir: str) -> tuple[ingest.IngestionPlan, str, DataFrame]:
+    """One planned run without writes.  The parsed files are checkpointed (in
+    the shared checkpoint folder), so the parse helper runs once per file even
+    though several branches of the plan read its result."""
     files, registry, raw = _inputs(spark, tables_dir)
     run_id, ts = run_stamp(files, raw, registry)
-    return ingest.plan_ingestion(files, registry, raw, run_id, F.lit(ts)), run_id, files
+    work_root(spark)
+    parsed = ingest.parse_files(files).checkpoint(eager=True)
+    classified = ingest.classify(parsed, registry)
+    plan = ingest.plan_ingestion(files, registry, raw, run_id, F.lit(ts), classified=classified)
+    return plan, run_id, files
 
 
 def execute_ingestion(
