@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the document hashing jobs."""
+"""Independent SQL (DuckDB dialect) for the document hashing jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the singular quality checks."""
+"""Independent SQL (DuckDB dialect) for the singular quality checks."""
 
 from __future__ import annotations
 

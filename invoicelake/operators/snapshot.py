@@ -1,4 +1,4 @@
-"""Type-2 history (check strategy) of a keyed reference list captured repeatedly.
+"""Type-2 history (check strategy) of a keyed list captured repeatedly.
 
 Each capture lists every row known at that time.  A version opens when a
 key is first seen or when any checked column differs (NULL equal to NULL)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trace and metadata-object jobs."""
+"""Independent SQL (DuckDB dialect) for the trace and metadata-object jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse relations.
+"""Independent SQL (DuckDB dialect) for the warehouse relations.
 
 These statements restate, relationally, what the Spark operators in
 :mod:`invoicelake.operators.staging`, :mod:`~invoicelake.operators.conform`

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the named metric reports, over the raw tables."""
+"""Independent SQL (DuckDB dialect) for the named metric reports, over the raw tables."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ from invoicelake.sources.tables import read_table, spread
 
 
 class Warehouse:
-    """Relations of one warehouse state (raw table + interval reference tables)."""
+    """Relations of one warehouse state (raw table + validity-interval tables)."""
 
     def __init__(self, raw: DataFrame, residences: DataFrame, career_stages: DataFrame):
         self.raw = raw

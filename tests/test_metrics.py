@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_metric_report_matches_reference_sql(spark, data_root, job, statement, folder):
+def test_metric_report_matches_independent_sql(spark, data_root, job, statement, folder):
     tables = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, tables), tables, statement)
 

@@ -1,4 +1,4 @@
-"""Warehouse relations against their reference SQL over the test tables."""
+"""Warehouse relations against their independent SQL over the test tables."""
 
 from __future__ import annotations
 
@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_relation_matches_reference_sql(spark, data_root, job, statement, folder):
+def test_relation_matches_independent_sql(spark, data_root, job, statement, folder):
     tables = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, tables), tables, statement)
