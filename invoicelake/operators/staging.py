@@ -341,3 +341,27 @@ def stage_dq_issues(raw: DataFrame) -> DataFrame:
         "document_id", "pdf_hash", "json_hash", "order_id", "issue_type",
         F.to_json(F.col("_item")).alias("issue_value"),
     )
+
+
+def _array_size(path: str) -> Column:
+    arr = F.try_variant_get(F.col(PAYLOAD), path, "array<variant>")
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+
+
+def staging_row_counts(raw: DataFrame) -> dict[str, int]:
+    """Row counts of every staging relation in one pass over the parsed payloads.
+
+    Each array relation has one row per array element, so its count is the
+    sum of the array sizes; the document relation has one row per raw row.
+    """
+    p = with_payload(raw)
+    dq = sum((_array_size(f"$.data_quality.{key}") for key, _ in DQ_ISSUE_LISTS), F.lit(0))
+    row = p.agg(
+        F.count(F.lit(1)).alias("stage_documents"),
+        F.sum(_array_size("$.components")).alias("stage_components"),
+        F.sum(_array_size("$.tax_breakdown")).alias("stage_tax_breakdown"),
+        F.sum(_array_size("$.entities")).alias("stage_entities"),
+        F.sum(_array_size("$.raw_detected_fields")).alias("stage_detected_fields"),
+        F.sum(dq).alias("stage_dq_issues"),
+    ).first()
+    return {k: int(row[k] or 0) for k in row.asDict()}

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.operators import incremental, quality
-from invoicelake.operators.staging import PAYLOAD, with_payload
+from invoicelake.operators.staging import PAYLOAD, staging_row_counts, with_payload
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.state import TableStore
+from invoicelake.sources.tables import spread
 
 # Relations reported by a build, in model order.
 RELATIONS = [
@@ -51,7 +52,7 @@ def build_warehouse(
     from invoicelake.jobs.quality_jobs import quality_report
 
     spark = store.spark
-    raw = store.read("raw_extractions")
+    raw = spread(store.read("raw_extractions"), "document_id")
     freshness = quality.source_freshness(raw, now)
     status = freshness.first()["status"]
     if status == "error" and fail_on_stale:
@@ -90,22 +91,21 @@ def build_warehouse(
     store.write("quality_report", tests)
     store.write("freshness_report", freshness)
 
-    relations = {
-        "stage_documents": wh.stage_documents,
-        "stage_components": wh.stage_components,
-        "stage_tax_breakdown": wh.stage_tax_breakdown,
-        "stage_entities": wh.stage_entities,
-        "stage_detected_fields": wh.stage_detected_fields,
-        "stage_dq_issues": wh.stage_dq_issues,
-        "consolidate_orders": store.read("consolidate_orders"),
-        "classify_components": store.read("classify_components"),
-        "build_fct_orders": store.read("fct_orders"),
-        "build_fct_order_lines": store.read("fct_order_lines"),
-        "build_fct_order_fees": store.read("fct_order_fees"),
-        "build_dim_merchants": store.read("dim_merchants"),
-        "build_dim_date": store.read("dim_date"),
+    # Staging relations are views over the parsed payload: their row counts
+    # come from one aggregation (array sizes); written tables count from
+    # Parquet metadata.
+    counts = staging_row_counts(wh.raw)
+    written = {
+        "consolidate_orders": "consolidate_orders",
+        "classify_components": "classify_components",
+        "build_fct_orders": "fct_orders",
+        "build_fct_order_lines": "fct_order_lines",
+        "build_fct_order_fees": "fct_order_fees",
+        "build_dim_merchants": "dim_merchants",
+        "build_dim_date": "dim_date",
     }
-    counts = [(name, relations[name].count()) for name in RELATIONS]
+    counts.update({name: store.read(table).count() for name, table in written.items()})
+    counts = [(name, counts[name]) for name in RELATIONS]
     return BuildResult(
         spark.createDataFrame(counts, "relation string, row_count bigint"),
         store.read("freshness_report"),
