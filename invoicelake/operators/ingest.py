@@ -36,7 +36,6 @@ INSERTED = "inserted_new_document"
 SKIPPED = "skipped_unchanged"
 REPLACED = "replaced_changed_extraction"
 FAILED = "failed"
-STATUSES = (INSERTED, SKIPPED, REPLACED, FAILED)
 
 RAW_COLUMNS = [
     "document_id", "run_id", "pdf_hash", "json_hash", "pdf_file_name", "pdf_path",
@@ -50,8 +49,8 @@ LOG_COLUMNS = [
     "extraction_file_name", "run_id", "pdf_hash", "json_hash", "pdf_file_name", "ingestion_status",
     "error_message", "loaded_at",
 ]
-# The stored log also keeps the file path, which identifies a file across runs.
-STORED_LOG_COLUMNS = LOG_COLUMNS + ["extraction_file_path"]
+# The stored log also keeps ``extraction_file_path``, which identifies a file
+# across runs.
 
 
 @dataclass

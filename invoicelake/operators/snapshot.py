@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 from invoicelake.functions.ordering import lag_within_key
 from invoicelake.sources.state import TableStore
 
-SCD_COLUMNS = ["dbt_scd_id", "dbt_updated_at", "dbt_valid_from", "dbt_valid_to"]
-
-
 def scd2_versions(captures: DataFrame, key: str, checked: list[str], ts: str = "captured_at") -> DataFrame:
     """Versions of every key from capture rows ``(ts, key, checked...)``."""
     rows = captures.select(ts, key, *checked).dropDuplicates()

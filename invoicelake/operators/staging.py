@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from invoicelake.functions.casts import to_bool, to_double, to_int, to_timestamp_ntz, typed_sql
+from invoicelake.functions.casts import typed_sql
 
 PAYLOAD = "_payload"
 
@@ -39,21 +39,6 @@ def jtext(v: Column | str, path: str) -> Column:
     return F.try_variant_get(col, path, "string")
 
 
-def _typed(kind: str, v: Column | str, path: str) -> Column:
-    t = jtext(v, path)
-    if kind == "string":
-        return t
-    if kind == "double":
-        return to_double(t)
-    if kind == "int":
-        return to_int(t)
-    if kind == "bool":
-        return to_bool(t)
-    if kind == "timestamp":
-        return to_timestamp_ntz(t)
-    raise ValueError(kind)
-
-
 RAW_COLUMNS = [
     "document_id",
     "run_id",
