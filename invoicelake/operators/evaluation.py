@@ -135,7 +135,7 @@ def eval_pass_rate(checks: DataFrame) -> DataFrame:
     )
 
 
-def eval_case_checks(traces: DataFrame, cases: DataFrame) -> DataFrame:
+def eval_run_checks(traces: DataFrame, cases: DataFrame) -> DataFrame:
     """Per evaluation run: intent, tools used, call counts, success, plan match and best mismatch.
 
     ``intent_ok`` requires a metric-query call when the expected intent is a
@@ -181,3 +181,20 @@ def eval_case_checks(traces: DataFrame, cases: DataFrame) -> DataFrame:
         F.col("best_reasons"),
         (intent_ok & calls_ok & plan_ok & (F.col("status") == "completed")).alias("passed"),
     )
+
+
+def eval_case_checks(traces: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per evaluation case, over its runs: how many runs pass each check, the
+    tools used by any run, and the closest plan mismatch of any run."""
+    runs = eval_run_checks(traces, cases)
+
+    def n(c: str):
+        return F.count_if(F.col(c)).alias(f"{c}_runs")
+
+    return runs.groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("passed")).alias("passed_runs"),
+        n("intent_ok"), n("calls_ok"), n("run_succeeded"), n("plan_matched"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("tools_used")))).alias("tools_used"),
+        F.min_by("best_reasons", F.coalesce(F.size("best_reasons"), F.lit(1 << 30))).alias("best_reasons"),
+    ).withColumn("pass_rate", F.round(F.col("passed_runs") / F.col("runs"), 4))
