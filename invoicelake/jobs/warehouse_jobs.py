@@ -35,7 +35,7 @@ def stage_dq_issues_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed document rows (65 fields) of every raw document."""
+    """Typed document rows (56 payload fields) of every raw document."""
     return Warehouse.from_tables(spark, tables_dir).stage_documents
 
 
