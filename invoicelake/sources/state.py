@@ -2,14 +2,16 @@
 
 Plain Parquet folders cannot be replaced atomically, so every write goes to
 a fresh version folder.  Only when all data of a run is completely written
-is one commit marker created under ``_commits/``; its *name* lists the
-tables it replaces (``name=version``) and the parts it appends
-(``name+version``).  Creating the marker is atomic and fails if the
-sequence number is taken, so concurrent writers cannot both commit the same
-step.  Readers take, per table, the newest committed version (plus all
-committed appended parts), so they see the old or the new state, never a
-half-written one; a job that dies mid-write leaves only uncommitted folders
-behind, and re-running it starts from the last committed state.
+is the commit published: the writer first claims the next sequence number
+by creating ``_commits/<sequence>`` exclusively (this fails if another
+writer claimed it), then creates the marker ``_commits/<sequence>__...``
+whose *name* lists the tables it replaces (``name=version``) and the parts
+it appends (``name+version``).  A claim without a marker (a writer that
+died in between) is skipped by readers and by the next sequence number.
+Readers take, per table, the newest committed version (plus all committed
+appended parts), so they see the old or the new state, never a half-written
+one; a job that dies mid-write leaves only uncommitted folders behind, and
+re-running it starts from the last committed state.
 """
 
 from __future__ import annotations
@@ -31,22 +33,29 @@ class TableStore:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
-    def _commits(self) -> list[tuple[int, list[tuple[str, str, str]]]]:
+    def _names(self) -> list[str]:
         d = f"{self.root}/_commits"
         fs = self._fs(d)
         p = self._Path(d)
         if not fs.exists(p):
             return []
+        return [st.getPath().getName() for st in fs.listStatus(p)]
+
+    def _next_sequence(self) -> int:
+        seqs = [int(n.split("__")[0]) for n in self._names() if n.split("__")[0].isdigit()]
+        return max(seqs) + 1 if seqs else 0
+
+    def _commits(self) -> list[tuple[int, list[tuple[str, str, str]]]]:
         out = []
-        for st in fs.listStatus(p):
-            parts = st.getPath().getName().split("__")
-            if not parts[0].isdigit():
+        for name in self._names():
+            parts = name.split("__")
+            if not parts[0].isdigit() or len(parts) < 2:
                 continue
             entries = []
             for e in parts[1:]:
                 op = "=" if "=" in e else "+"
-                name, _, version = e.partition(op)
-                entries.append((name, op, version))
+                table, _, version = e.partition(op)
+                entries.append((table, op, version))
             out.append((int(parts[0]), entries))
         return sorted(out)
 
@@ -80,8 +89,9 @@ class TableStore:
                 version = f"v-{uuid.uuid4().hex}"
                 df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{version}")
                 entries.append(f"{name}{op}{version}")
-        commits = self._commits()
-        seq = commits[-1][0] + 1 if commits else 0
+        seq = self._next_sequence()
+        claim = self._Path(f"{self.root}/_commits/{seq:012d}")
+        self._fs(str(claim)).create(claim, False).close()
         marker = self._Path(f"{self.root}/_commits/{seq:012d}__" + "__".join(entries))
         self._fs(str(marker)).create(marker, False).close()
         return seq
