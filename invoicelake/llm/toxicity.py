@@ -184,8 +184,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABE
     known = labels.filter(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS != 0).select(
         "doc_id", F.col("toxic").cast("int").alias("label")
     )
+    counts = dict(known.filter("label is not null").groupBy("label").count().collect())
     sample = labelled_sample(docs, known.distinct(), per_label).orderBy("doc_id", "label").toArrow()
     model = train_toxicity(sample.column("text").combine_chunks(), np.asarray(sample.column("label"), np.int64))
+    if model.slope:
+        # The sample holds relatively more of the rarer label than all documents do.
+        shares = [counts[label] / min(counts[label], per_label) for label in (0, 1)]
+        model = model._replace(offset=model.offset + float(np.log(shares[1] / shares[0])))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
