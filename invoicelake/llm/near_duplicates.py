@@ -8,11 +8,14 @@ similar sets agree in many of them.  The work goes in steps:
 1. one pass over the texts makes the registers; documents with equal sets
    form a class, which goes on as one row;
 2. five registers make a band; classes that share a band are candidates.
-   First each class is compared with the smallest class of its bands, which
-   joins a large group of copies with one comparison per member;
+   In the first rounds each class is compared with one class of each of its
+   bands, which joins up a large group of copies with few comparisons per
+   member;
 3. then only classes that share a band but not yet a group are compared;
-4. a pair's similarity is estimated by likelihood from both registers, and
-   pairs that may reach the threshold are confirmed on their full sets.
+4. a pair first has to pass a comparison of its sizes and of one bit per
+   register, inside the join, so documents that merely share a passage make no
+   rows.  Then its similarity is estimated by likelihood from both registers,
+   and pairs that may reach the threshold are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.llm.components import connected_components
@@ -34,8 +37,14 @@ BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Ratio of two steps of the register scale; 255 steps reach sets of 10**8 shingles.
 SCALE = 1.08
-#: How far below the threshold an estimate may lie before its pair is dropped: over six standard errors.
-SLACK = 0.2
+#: How far below the threshold an estimate may lie before its pair is dropped: four standard errors.
+SLACK = 0.125
+
+#: Rounds in which classes meet only the pivots of their bands.
+PIVOT_ROUNDS = 2
+#: Registers that give a bit each, in three numbers.
+MARK_BITS = 192
+MARKS = ("mark_0", "mark_1", "mark_2")
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -66,6 +75,29 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest bit of each register: a coarse fingerprint that joins can compare."""
+    for batch in batches:
+        table = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        marks = np.packbits(table[:, :MARK_BITS] & 1, axis=1).view(np.int64)
+        columns = [pa.array(np.ascontiguousarray(marks[:, k])) for k in range(len(MARKS))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["id", "n_shingles", *MARKS])
+
+
+def _may_be_similar(left: str, right: str, percent: int) -> Column:
+    """Whether two classes (structs of size and marks) can reach the threshold.
+
+    Sets that differ more in size cannot.  At the threshold half of the
+    unequal registers differ in their lowest bit; the limit lies
+    four and a half standard errors above that.
+    """
+    share = (1 - percent / 100) / 2
+    most = MARK_BITS * share + 4.5 * (MARK_BITS * share * (1 - share)) ** 0.5
+    sizes = [F.col(f"{side}.n_shingles") for side in (left, right)]
+    differ = sum(F.bit_count(F.col(f"{left}.{mark}").bitwiseXOR(F.col(f"{right}.{mark}"))) for mark in MARKS)
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differ <= int(most))
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shifts = np.arange(BAND_REGISTERS, dtype=np.uint64) * np.uint64(8)
     for batch in batches:
@@ -129,7 +161,6 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(left, "a")
         .join(right, "b")
-        .filter(100 * F.least("left_size", "right_size") >= percent * F.greatest("left_size", "right_size"))
         .select("a", "b", "left", "left_size", "right", "right_size")
         .mapInArrow(_estimate, "a long, b long, estimate double")
         .filter(F.col("estimate") >= percent / 100 - SLACK)
@@ -146,6 +177,47 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _mixed_bands(grouped: DataFrame, turn: int) -> DataFrame:
+    """Bands whose members aren't all in one group yet, each with one member as its pivot.
+
+    The first turn takes the same order in all bands, so a group of copies
+    meets few pivots; later turns draw another pivot for each band.
+    """
+    order = F.xxhash64("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
+    pivot = F.min_by(F.struct("id", "component", "mark"), order)
+    return (
+        grouped.groupBy("band")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("pivot"))
+        .filter("low < high")
+        .select("band", "pivot")
+    )
+
+
+def _pairs_with_pivots(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each member with the pivots of its bands that are in other groups: one row per member and band at most."""
+    return (
+        grouped.join(_mixed_bands(grouped, turn), "band")
+        .filter((F.col("component") != F.col("pivot.component")) & _may_be_similar("mark", "pivot.mark", percent))
+        .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
+        .distinct()
+    )
+
+
+def _pairs_across_groups(grouped: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a band but no group: few, since large groups are joined up before."""
+    mixed = _mixed_bands(grouped, PIVOT_ROUNDS).select("band", F.col("pivot.component").alias("main"))
+    open_rows = saved(grouped.join(mixed, "band"), "open")
+    outside = open_rows.filter("component <> main").select(
+        "band", F.col("id").alias("x"), F.col("component").alias("x_component"), F.col("mark").alias("x_mark")
+    )
+    return (
+        outside.join(open_rows, "band")
+        .filter(F.expr("x_component <> component and (component = main or x < id)") & _may_be_similar("mark", "x_mark", percent))
+        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -170,46 +242,31 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         "classes",
     )
     bands = saved(classes.select("id", "registers").mapInArrow(_bands, "band long, id long"), "bands")
-    shared = bands.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    members = saved(bands.join(shared.select("band", "pivot"), "band"), "members")
+    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    marks = saved(
+        classes.select("id", "n_shingles", "registers").mapInArrow(_marks, f"id long, n_shingles long, {', '.join(f'{m} long' for m in MARKS)}"),
+        "marks",
+    ).select("id", F.struct("n_shingles", *MARKS).alias("mark"))
+    members = saved(bands.join(shared.select("band"), "band").join(marks, "id"), "members")
     texts = saved(
         rows.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id", "left_semi"), "texts"
     )
 
-    to_pivot = members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    best = (
-        _likely(to_pivot, classes, percent)
-        .groupBy("b")
-        .agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
-    )
-    first_links = saved(_links(best.select("a", "b"), texts, percent), "pivot-links")
-    groups = connected_components(first_links)
-
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")
-    )
-    grouped = saved(grouped, "grouped")
-    mixed = (
-        grouped.groupBy("band")
-        .agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min_by("component", F.xxhash64("id")).alias("main"),
+    links = None
+    grouped = members.withColumn("component", F.col("id"))
+    for turn in range(PIVOT_ROUNDS):
+        pairs = _pairs_with_pivots(grouped, turn, percent)
+        found = saved(_links(_likely(pairs, classes, percent).select("a", "b"), texts, percent), "links")
+        links = found if links is None else links.union(found)
+        groups = connected_components(links).withColumnRenamed("node", "id")
+        grouped = saved(
+            members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
         )
-        .filter("low < high")
-    )
-    open_rows = saved(grouped.join(mixed.select("band", "main"), "band"), "open")
-    outside = open_rows.filter("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("x_component"))
-    across = (
-        outside.join(open_rows, "band")
-        .filter("x_component <> component and (component = main or x < id)")
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-        .distinct()
-    )
+    across = _pairs_across_groups(grouped, percent)
     more_links = _links(_likely(across, classes, percent).select("a", "b"), texts, percent)
     # Classes whose documents share an id are one node already; copies of a class follow their smallest id.
     same_id = sketched.join(classes.select("set_tag", F.col("id").alias("class_id")), "set_tag", "left")
-    final = connected_components(first_links.union(more_links))
+    final = connected_components(links.union(more_links))
     return (
         same_id.join(final.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select(
