@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fold(doc_id: str, folds: int) -> Column:
-    """Fold of a document, from the CRC-32 of its id written as text."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: int = 11) -> DataFrame:
     """(label, text) of at most ``per_label`` documents of each label.
 
-    ``labels(doc_id, label)`` is cut down first, in order of a hash, so only the
-    chosen ids (a table bounded by ``per_label``) meet the texts.
+    The documents with the smallest hashes are taken.  A frequent label is
+    thinned out by hash before its rows are put in order, to about twice as many
+    as needed, and only the chosen ids (a table bounded by ``per_label``) meet
+    the texts.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    usable = labels.filter("doc_id is not null and label is not null").withColumn(
+        "draw", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    )
+    sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("label").orderBy("draw", "doc_id")
     chosen = (
-        labels.filter("doc_id is not null and label is not null")
+        usable.join(sizes, "label")
+        .filter(F.col("draw") <= 2 * per_label / F.col("n"))
         .withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= per_label)
         .select(F.col("doc_id").alias("chosen_id"), "label")
