@@ -16,19 +16,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from invoicelake.sources.tables import work_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order`` (ties: any order).
+def _sorted_parts(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, with ``_mid`` (place) and ``_part`` (partition).
 
-    The ordering keys should be unique for a deterministic result.
+    Spark samples the rows to find the borders of the ranges, and two plans
+    over the same rows may find different ones.  The rows are therefore
+    written once to the checkpoint folder, and everything that refers to
+    partitions reads them from there.
     """
+    work_root(df.sparkSession)
     n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
-        {"_part": F.shiftright(F.col("_mid"), 33), "_local": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))}
+    return (
+        ranged.withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+        .checkpoint()
     )
+
+
+def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (ties: any order).
+
+    The ordering keys should be unique for a deterministic result.
+    """
+    tagged = _sorted_parts(df, order, partitions).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -63,12 +79,7 @@ def lag_within_key(
 
     The ordering columns should be unique within a key.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    sort_cols = [F.col(c) for c in keys + order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), 33)
-    )
+    tagged = _sorted_parts(df, [F.col(c) for c in keys + order], partitions)
     run = Window.partitionBy("_part", *keys).orderBy("_mid")
     local = tagged.withColumns(
         {"_prev_mid": F.lag("_mid").over(run), "_local_lag": F.lag(value).over(run)}
@@ -95,11 +106,7 @@ def rank_within_key(df: DataFrame, key: str, value: str, out: str = "_rank", par
     row count is taken (a table of at most keys + partitions rows) and
     turned into the run's starting offset within its key.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, F.col(key), F.col(value)).sortWithinPartitions(key, value)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
-        "_part", F.shiftright(F.col("_mid"), 33)
-    )
+    tagged = _sorted_parts(df, [F.col(key), F.col(value)], partitions)
     runs = tagged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = runs.select(
         "_part",

@@ -4,9 +4,9 @@ A :class:`MetricRequest` is validated against the semantic registry and
 planned as DataFrame operations, per semantic model:
 
 1. start from the model's mart relation;
-2. for each dimension of another entity, left-join that entity's relation
-   reduced to ``distinct(key, needed columns)`` (column-pruned; a line never
-   fans out because its order repeats over overlapping intervals);
+2. a dimension of another entity is read from the mart itself where it has
+   that column; otherwise the entity's relation is left-joined with one row
+   per key, so a join never repeats a row and totals stay the same;
 3. apply filters on rows, before aggregation;
 4. ``groupBy(dimensions).agg(measures)`` - partial aggregation on the map
    side, one shuffle on the group keys; ratios are computed from the
@@ -80,6 +80,15 @@ def _time_grain_of(name: str) -> str | None:
     return None
 
 
+def _canonical(name: str) -> str:
+    """``order__merchant__merchant_name`` and the like, shortened to the last entity when each hop exists."""
+    parts = name.split("__")
+    hops = zip(parts[:-1], parts[1:-1], strict=False)
+    if len(parts) > 2 and all(a in MODEL_BY_ENTITY and b in MODEL_BY_ENTITY[a].entity_keys for a, b in hops):
+        return "__".join(parts[-2:])
+    return name
+
+
 def _effective_group_by(req: MetricRequest) -> list[str]:
     """Group-by names of the result; ``metric_time`` becomes ``metric_time__<grain>``."""
     out: list[str] = []
@@ -110,7 +119,8 @@ def validate(req: MetricRequest) -> list[str]:
             if grain not in TIME_GRAINS:
                 raise MetricQueryError("invalid_time_granularity", grain, list(TIME_GRAINS))
             continue
-        if name not in valid:
+        hops = name.split("__")
+        if _canonical(name) not in valid or (len(hops) > 2 and not any(v.startswith(f"{hops[0]}__") for v in valid)):
             raise MetricQueryError("invalid_group_by", f"{name} is not valid for {list(req.metrics)}", sorted(valid))
     for f in req.filters:
         if str(f.operator).strip().lower() not in _OPERATORS:
@@ -142,13 +152,13 @@ def _model_frame(wh, model: SemanticModel, metrics: list[str], group_by: list[st
     local: dict[str, Column] = {}
     joins: dict[str, dict[str, str]] = {}
     for name in names:
-        grain = _time_grain_of(name)
+        grain = "day" if name == "metric_time" else _time_grain_of(name)
         if grain is not None:
             ts = F.col(model.time_dimension).cast("timestamp_ntz")
             local[name] = F.date_trunc(grain, ts).cast("timestamp_ntz")
             continue
-        entity, dim = name.split("__", 1)
-        if entity == model.primary_entity:
+        entity, dim = _canonical(name).split("__", 1)
+        if entity == model.primary_entity or dim in model.dimensions:
             local[name] = F.col(model.dimensions[dim])
         else:
             target = MODEL_BY_ENTITY[entity]
@@ -165,8 +175,10 @@ def _model_frame(wh, model: SemanticModel, metrics: list[str], group_by: list[st
         side = (
             getattr(wh, target.relation)
             .select(F.col(target.entity_keys[entity]).alias(f"_dkey_{entity}"),
-                    *[F.col(src).alias(n) for n, src in cols.items()])
-            .distinct()
+                    F.struct(*[F.col(src).alias(n) for n, src in cols.items()]).alias("_values"))
+            .groupBy(f"_dkey_{entity}")
+            .agg(F.min("_values").alias("_values"))
+            .select(f"_dkey_{entity}", "_values.*")
         )
         frame = frame.join(side, F.col(f"_key_{entity}") == F.col(f"_dkey_{entity}"), "left")
     for f in filters:

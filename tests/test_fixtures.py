@@ -69,24 +69,24 @@ def test_anonymized_ids(spark, sf001):
         assert g.extraction_file_path == f"data/demo/extractions/demo_document_{i + 1:04d}.json"
 
 
-def test_payload_anonymisation_policies():
+def test_payload_keeps_only_categories_amounts_and_times():
     # Made-up payload for the test: a customer, venue, ids and free text with contact data.
-    payload = json.dumps({
-        "transaction_context": {"customer_name": "Jo Example", "venue_name": "Some Place",
-                                "payment_method": "paypal"},
-        "transaction_identity": {"order_id": "A-1", "merge_key": "M-1"},
+    payload = {
+        "transaction_context": {"customer_name": "Jo Example", "venue_name": "Some Place", "order_type": "delivery",
+                                "order_timestamp": "2024-01-02 03:04"},
+        "transaction_identity": {"order_id": "1234567", "merge_key": "M-1"},
         "order_classification": {"contains_alcohol": "yes"},
-        "amount_summary": {"document_total_amount": 12.5},
-        "entities": [{"address": "Somewhere 5"}],
-        "note": "mail me at a.b@example.org or +49 170 1234567",
-    })
-    out = json.loads(anonymize_payload_text(payload, 7))
-    assert out["transaction_context"]["customer_name"] == "Demo Customer"
-    assert out["transaction_context"]["venue_name"] != "Some Place"
-    assert out["transaction_identity"]["order_id"] == "DEMO-ORDER-0007"
-    assert out["transaction_identity"]["merge_key"] == "M-1"
-    assert out["order_classification"]["contains_alcohol"] == "yes"
-    assert out["amount_summary"]["document_total_amount"] == 12.5
-    assert out["entities"][0]["address"] == "Demo Street 1"
-    assert out["note"] == "mail me at demo.customer.7@example.com or +49 000 000000"
-    assert json.loads(anonymize_payload_text("not json", 1)) == {"raw_text": "not json"}
+        "amount_summary": {"document_total_amount": "12,5", "items_total_amount": 12.5},
+        "entities": [{"address": "Somewhere 5"}, None],
+        "notes": ["mail me at a.b@example.org", ["or +49 170 1234567"]],
+    }
+    text = anonymize_payload_text(json.dumps(payload))
+    out = json.loads(text)
+    assert not any(secret in text for secret in ("Jo", "Place", "1234567", "M-1", "Somewhere", "example.org"))
+    assert out["amount_summary"] == payload["amount_summary"]
+    assert out["order_classification"] == payload["order_classification"]
+    assert out["transaction_context"]["order_type"] == "delivery"
+    assert out["transaction_context"]["order_timestamp"] == "2024-01-02 03:04"
+    assert json.loads(anonymize_payload_text('{"merge_key": "M-1 "}')) == {"merge_key": out["transaction_identity"]["merge_key"]}
+    for odd in ("not json", '"text"', '["a"]', "", None, '{"a": "\\ud800"}'):
+        assert "not json" not in anonymize_payload_text(odd)

@@ -79,3 +79,43 @@ def test_plan_dict_round_trip():
     assert req.order_by == (OrderBy("order_count", "desc"),)
     assert req.filters == (Filter("order__residence_city", "=", "Berlin"),)
     assert validate(req) == ["order__merchant_name"]
+
+
+def _warehouse(spark, tables):
+    from invoicelake.plans.warehouse import Warehouse
+
+    return Warehouse.from_tables(spark, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_groups_add_up_to_the_total(spark, data_root, folder):
+    """No dimension, of whatever entity, repeats or loses rows of an additive metric."""
+    from invoicelake.plans.metric_query import MetricRequest, run_metric_query
+    from invoicelake.plans.semantic import dimensions_for_metric
+
+    wh = _warehouse(spark, f"{data_root}/{folder}")
+    for metric in ("total_spend", "item_count"):
+        total = run_metric_query(wh, MetricRequest((metric,))).first()[0]
+        own = {"total_spend": "order__", "item_count": "order_line__"}[metric]
+        others = [d for d in dimensions_for_metric(metric) if not d.startswith(own)]
+        for dimension in [*others, "order__merchant__merchant_legal_name"]:
+            rows = run_metric_query(wh, MetricRequest((metric,), (dimension,))).collect()
+            assert sum(r[metric] or 0 for r in rows) == pytest.approx(total), (metric, dimension)
+
+
+def test_filters_on_metric_time(spark, sf001):
+    from invoicelake.plans.metric_query import Filter, MetricRequest, run_metric_query
+
+    wh = _warehouse(spark, sf001)
+
+    def count(*filters):
+        return run_metric_query(wh, MetricRequest(("order_count",), filters=filters)).first()[0]
+
+    orders = wh.fct_orders
+    day = orders.selectExpr("cast(order_timestamp as date) d").filter("d is not null").orderBy("d").collect()[20]["d"]
+    for op, sql in {"=": "=", "!=": "<>", "<": "<", "<=": "<=", ">": ">", ">=": ">="}.items():
+        expected = orders.filter(f"cast(order_timestamp as date) {sql} date'{day}'").select("order_key").distinct().count()
+        assert count(Filter("metric_time", op, str(day))) == expected, op
+    inside = count(Filter("metric_time", "in", [str(day)]))
+    assert inside == count(Filter("metric_time", "=", str(day))) > 0
+    assert count(Filter("metric_time", "not in", [str(day)])) == count(Filter("metric_time", "!=", str(day)))

@@ -67,3 +67,25 @@ def test_concurrent_commit_is_rejected(spark, scratch_dir):
     with pytest.raises(Exception):
         store.write("t", spark.range(7))
     assert TableStore(spark, scratch_dir).read("t").count() == 5
+
+
+def test_large_wide_tables_match_a_plain_window(spark):
+    """Enough rows that Spark only samples them, and a wide column that no result needs."""
+    from pyspark.sql import Window
+
+    n = 200_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 50)).alias("key"),
+        F.xxhash64("id").alias("seq"),
+        F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("wide"),
+    )
+    plain = Window.partitionBy("key").orderBy("seq")
+    checks = [
+        (with_position(df, [F.col("key"), F.col("seq")], "found", 16), F.row_number().over(Window.orderBy("key", "seq"))),
+        (lag_within_key(df, ["key"], ["seq"], "seq", "found", 16), F.lag("seq").over(plain)),
+        (rank_within_key(df, "key", "seq", "found", 16), F.row_number().over(plain) - 1),
+    ]
+    for found, expected in checks:
+        rows = found.select("key", "seq", "found").withColumn("expected", expected)
+        assert rows.count() == n
+        assert rows.filter(~F.col("found").eqNullSafe(F.col("expected"))).count() == 0
