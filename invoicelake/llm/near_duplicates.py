@@ -42,6 +42,9 @@ SLACK = 0.125
 
 #: Rounds in which classes meet only the pivots of their bands.
 PIVOT_ROUNDS = 2
+#: Largest band whose members are joined pair by pair, and members per block in larger ones.
+PAIRED_MEMBERS = 32
+BLOCK_MEMBERS = 128
 #: Registers that give a bit each, in three numbers.
 MARK_BITS = 192
 MARKS = ("mark_0", "mark_1", "mark_2")
@@ -187,9 +190,14 @@ def _mixed_bands(grouped: DataFrame, turn: int) -> DataFrame:
     pivot = F.min_by(F.struct("id", "component", "mark"), order)
     return (
         grouped.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), pivot.alias("pivot"))
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            pivot.alias("pivot"),
+            F.count(F.lit(1)).alias("members"),
+        )
         .filter("low < high")
-        .select("band", "pivot")
+        .select("band", "pivot", "members")
     )
 
 
@@ -203,20 +211,78 @@ def _pairs_with_pivots(grouped: DataFrame, turn: int, percent: int) -> DataFrame
     )
 
 
-def _pairs_across_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a band but no group: few, since large groups are joined up before."""
-    mixed = _mixed_bands(grouped, PIVOT_ROUNDS).select("band", F.col("pivot.component").alias("main"))
+def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band but no group and may reach the threshold.
+
+    In a band of few members they are joined pair by pair.  In a larger band,
+    members travel in blocks with their sets, and a task compares a block of
+    those outside the band's main group with another block; only pairs that
+    all but surely reach the threshold become rows.
+    """
+    mixed = _mixed_bands(grouped, PIVOT_ROUNDS).select("band", F.col("pivot.component").alias("main"), "members")
     open_rows = saved(grouped.join(mixed, "band"), "open")
-    outside = open_rows.filter("component <> main").select(
+    few = open_rows.filter(F.col("members") <= PAIRED_MEMBERS)
+    outside = few.filter("component <> main").select(
         "band", F.col("id").alias("x"), F.col("component").alias("x_component"), F.col("mark").alias("x_mark")
     )
-    return (
-        outside.join(open_rows, "band")
+    paired = (
+        outside.join(few, "band")
         .filter(F.expr("x_component <> component and (component = main or x < id)") & _may_be_similar("mark", "x_mark", percent))
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-        .distinct()
     )
 
+    many = open_rows.filter(F.col("members") > PAIRED_MEMBERS).select(
+        "band",
+        "id",
+        "component",
+        (F.col("component") != F.col("main")).alias("outside"),
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_MEMBERS)).alias("block"),
+    )
+    sets = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_short_sets, "id long, hashes binary")
+    many = saved(many.join(saved(sets, "sets"), "id"), "blocks")
+    member = F.struct("id", "component", "hashes")
+    blocks = many.groupBy("band", "block").agg(F.collect_list(member).alias("right"))
+    outsiders = many.filter("outside").groupBy("band", "block").agg(F.collect_list(member).alias("left"))
+    compared = (
+        outsiders.select("band", "left").join(blocks.select("band", "right"), "band")
+        .select("left", "right")
+        .mapInArrow(_compare_blocks(percent), "a long, b long")
+    )
+    return paired.union(compared).distinct()
+
+
+def _short_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingle sets with 32 bits per shingle."""
+    for batch in batches:
+        hashes = [np.unique(s.astype(np.uint32)).tobytes() for s in shingle_sets(batch.column(1), SHINGLE_WORDS)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["id", "hashes"])
+
+
+def _compare_blocks(percent: int):
+    # Short hashes may make two shingles equal; one percent less leaves room for that.
+    needed = (percent - 1) / 100
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            for row in range(batch.num_rows):
+                left, right = (batch.column(k)[row].as_py() for k in (0, 1))
+                sets = [np.frombuffer(m["hashes"], np.uint32) for m in right]
+                sizes = np.array([len(s) for s in sets])
+                owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+                components = np.array([m["component"] for m in right])
+                for one in left:
+                    own = np.frombuffer(one["hashes"], np.uint32)
+                    at = np.minimum(np.searchsorted(own, values), len(own) - 1)
+                    common = np.bincount(owner[own[at] == values], minlength=len(sets))
+                    similar = (common >= needed * (len(own) + sizes - common)) & (components != one["component"])
+                    found += [tuple(sorted((one["id"], right[k]["id"]))) for k in np.flatnonzero(similar)]
+            if found:
+                pairs = np.unique(np.array(found, np.int64), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return compare
+
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
@@ -262,7 +328,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         grouped = saved(
             members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
         )
-    across = _pairs_across_groups(grouped, percent)
+    across = _pairs_across_groups(grouped, texts, percent)
     more_links = _links(_likely(across, classes, percent).select("a", "b"), texts, percent)
     # Classes whose documents share an id are one node already; copies of a class follow their smallest id.
     same_id = sketched.join(classes.select("set_tag", F.col("id").alias("class_id")), "set_tag", "left")
