@@ -91,7 +91,7 @@ def contract_reasons(p: DataFrame) -> Column:
             F.array_contains(x["dimension_any_of"], a["dimension"]), F.lit(False)
         )
         exp_op = normalize_operator(x["operator"])
-        op_ok = exp_op.isNull() | a["op"].isNull() | (a["op"] == exp_op)
+        op_ok = exp_op.isNull() | F.coalesce(a["op"] == exp_op, F.lit(False))
         value_ok = (a["value"] == normalize_value(x["value"])) | F.coalesce(
             F.exists(x["value_any_of"], lambda v: normalize_value(v) == a["value"]), F.lit(False)
         )

@@ -50,16 +50,19 @@ def plan_extraction(
     """One row per document: hash, status, cleaned text size and (when extracted) the JSON."""
     docs = documents.select("doc_id", "text", sha256_hex(F.col("text")).alias("content_hash"))
     first = docs.groupBy("content_hash").agg(F.min("doc_id").alias("_first"))
-    rows = docs.join(first, "content_hash")
+    # Documents without text have no hash; each stands for itself.
+    rows = docs.join(first.filter("content_hash is not null"), "content_hash", "left").withColumn(
+        "_first", F.coalesce("_first", "doc_id")
+    )
     if processed_hashes is not None:
         seen = processed_hashes.select(F.col("content_hash").alias("_seen")).distinct()
-        rows = rows.join(seen, rows["content_hash"].eqNullSafe(seen["_seen"]), "left")
+        rows = rows.join(seen, rows["content_hash"] == seen["_seen"], "left")
     else:
         rows = rows.withColumn("_seen", F.lit(None).cast("string"))
     clean = cut_boilerplate(F.col("text"))
     rows = rows.withColumn("clean_text", clean)
     status = (
-        F.when(F.col("_seen").isNotNull() | (F.col("doc_id") != F.col("_first")), "skipped_processed")
+        F.when(F.col("_seen").isNotNull() | F.coalesce(F.col("doc_id") != F.col("_first"), F.lit(False)), "skipped_processed")
         .when(F.coalesce(F.length("clean_text"), F.lit(0)) == 0, "failed_empty_text")
         .otherwise("pending_extraction")
     )
