@@ -81,7 +81,9 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: f
 
     The n-gram embeddings start from how much more often an n-gram's words
     come in toxic documents, then gradient steps train them and the softmax
-    weights together.  Without documents of both labels every score is 0.5.
+    weights together.  Every fourth document stays out of this: on those the
+    word scores are turned into probabilities, which documents seen in training
+    would make too sure.  Without documents of both labels every score is 0.5.
     """
     size = 1 << BUCKET_BITS
     if len(toxic) == 0 or toxic.min() == toxic.max():
@@ -113,9 +115,12 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: f
     def spread(values: np.ndarray) -> np.ndarray:
         return np.bincount(gram_word, values[grams], n_words) / lengths
 
-    counts = [np.bincount(words[toxic[doc_of] == y], minlength=n_words) for y in (0, 1)]
+    fitted = np.arange(n_docs) % 4 != 0
+    if len({*toxic[fitted]}) < 2 or len({*toxic[~fitted]}) < 2:
+        fitted = np.ones(n_docs, dtype=bool)
+    counts = [np.bincount(words[(toxic == y)[doc_of] & fitted[doc_of]], minlength=n_words) for y in (0, 1)]
     seen = [np.bincount(grams, np.repeat(c, lengths), size) for c in counts]
-    docs_of = [(toxic == y).sum() for y in (0, 1)]
+    docs_of = [((toxic == y) & fitted).sum() for y in (0, 1)]
     ratio = np.log((seen[1] + 1) / (docs_of[1] + 2)) - np.log((seen[0] + 1) / (docs_of[0] + 2))
     rng = np.random.default_rng(7)
     table = rng.normal(0, 0.01, (size, DIMENSIONS))
@@ -134,6 +139,7 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: f
         pooled = np.where(total > 0, top + np.log(np.maximum(total, 1)) / sharpness, 0.0)
         pooled = np.where(np.isfinite(pooled), pooled, 0.0)
         error = 1 / (1 + np.exp(-np.clip(pooled + offset, -30, 30))) - toxic
+        error *= fitted
         blame = np.bincount(words, error[doc_of] * raised / total[doc_of], n_words)
         gradient = np.bincount(grams, np.repeat(blame / lengths, lengths), size)
         memory += gradient**2
@@ -148,8 +154,9 @@ def train_toxicity(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, rate: f
     has = np.bincount(doc_of, minlength=n_docs) > 0
     best[has] = np.maximum.reduceat(word_score[words], np.searchsorted(doc_of, np.flatnonzero(has)))
     # Logistic fit of the document score, by Newton steps.
-    x = np.column_stack([best[has], np.ones(has.sum())])
-    y, fit = toxic[has].astype(float), np.zeros(2)
+    judged = has & (~fitted if not fitted.all() else fitted)
+    x = np.column_stack([best[judged], np.ones(judged.sum())])
+    y, fit = toxic[judged].astype(float), np.zeros(2)
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
