@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicelake.operators import quality
-from invoicelake.operators.quality import RelationTests
+from invoicelake.jobs.ingest_jobs import ingest_log_job
+from invoicelake.operators import ingest, quality
+from invoicelake.operators.quality import Reference, RelationTests
 from invoicelake.operators.staging import with_payload
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.tables import read_table, work_root
@@ -46,6 +47,16 @@ DECLARED_TESTS = [
     RelationTests("build_dim_date", not_null=("date_day",), unique=(("date_day",),)),
 ]
 
+INGESTION_TESTS = RelationTests(
+    "ingest_extraction_batch", not_null=("run_id", "ingestion_status"),
+    accepted={"ingestion_status": (ingest.INSERTED, ingest.REPLACED, ingest.SKIPPED, ingest.FAILED)},
+)
+
+MART_REFERENCES = [
+    Reference("build_fct_order_lines", "order_key", "build_fct_orders", "order_key"),
+    Reference("build_fct_order_lines", "merchant_key", "build_dim_merchants", "merchant_key"),
+]
+
 
 def _relations(wh: Warehouse, registry: DataFrame) -> dict[str, DataFrame]:
     return {
@@ -61,6 +72,7 @@ def _relations(wh: Warehouse, registry: DataFrame) -> dict[str, DataFrame]:
         "classify_components": wh.classified_components,
         "build_fct_orders": wh.fct_orders,
         "build_fct_order_lines": wh.fct_order_lines,
+        "build_dim_merchants": wh.dim_merchants,
         "build_dim_date": wh.dim_date(),
     }
 
@@ -95,6 +107,23 @@ def run_quality_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_report(wh, read_table(spark, tables_dir, "file_registry"))
 
 
+def dq_declared_tests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of every declared column test, the log of one ingestion run included.
+
+    Payloads are parsed once, and the order fact and classified components are
+    written once for the tests that read them.
+    """
+    wh = Warehouse.from_tables(spark, tables_dir)
+    work_root(spark)
+    wh = Warehouse(with_payload(wh.raw).checkpoint(eager=True), wh.residences, wh.career_stages)
+    wh.use("classified_components", wh.classified_components.checkpoint(eager=True))
+    wh.use("consolidated_orders", wh.consolidated_orders.checkpoint(eager=True))
+    wh.use("fct_orders", wh.fct_orders.checkpoint(eager=True))
+    relations = _relations(wh, read_table(spark, tables_dir, "file_registry"))
+    relations["ingest_extraction_batch"] = ingest_log_job(spark, tables_dir)
+    return quality.column_tests(relations, [*DECLARED_TESTS, INGESTION_TESTS], MART_REFERENCES)
+
+
 def dq_positive_discounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discount components with a positive amount."""
     return quality.positive_discounts(Warehouse.from_tables(spark, tables_dir).classified_components)

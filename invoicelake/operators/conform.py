@@ -65,6 +65,11 @@ SUMMED_AMOUNTS = [
 ]
 
 
+def document_orders(documents: DataFrame) -> DataFrame:
+    """The order key of each document (NULL without one)."""
+    return documents.select("document_id", order_key_expr().alias(ORDER_KEY))
+
+
 def consolidate_orders(documents: DataFrame) -> DataFrame:
     """One row per order key from stage-document rows.
 

@@ -11,6 +11,7 @@ non-null child keys.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,61 @@ def _test_rows(relation: str, df: DataFrame, t: RelationTests) -> list[DataFrame
     return [f.select(F.lit(relation).alias("relation"), "test_name", "test_type", "failures") for f in frames]
 
 
+@dataclass(frozen=True)
+class Reference:
+    """A column whose values must occur in a column of another relation."""
+
+    relation: str
+    column: str
+    parent: str
+    parent_column: str
+
+
+def _labelled(relation: str, column: str, test: str, failures: DataFrame) -> DataFrame:
+    """A one-row count of failures as a row of the column-test report."""
+    count = F.coalesce(F.col(failures.columns[0]), F.lit(0)).cast("bigint")
+    return failures.select(
+        F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), count.alias("failures")
+    )
+
+
+def _column_test_rows(df: DataFrame, t: RelationTests) -> list[DataFrame]:
+    checks = [(c, "not_null", F.col(c).isNull()) for c in t.not_null]
+    checks += [(e.split()[0], "expression_is_true", ~F.coalesce(F.expr(e), F.lit(False))) for e in t.expressions]
+    counts = df.agg(*[F.count_if(failing).alias(f"c{i}") for i, (_, _, failing) in enumerate(checks)])
+    stacked = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(test).alias("test"), F.col(f"c{i}").alias("failures"))
+        for i, (c, test, _) in enumerate(checks)
+    ])
+    frames = [counts.select(F.explode(stacked).alias("t")).select(F.lit(t.relation).alias("relation"), "t.*")]
+    for cols in t.unique:
+        rows = df.filter(F.col(cols[0]).isNotNull()) if len(cols) == 1 else df
+        repeated = rows.groupBy(*cols).count().filter("count > 1").agg(F.count(F.lit(1)))
+        frames.append(_labelled(t.relation, cols[0], "unique" if len(cols) == 1 else "unique_combination_of_columns", repeated))
+    for c, values in t.accepted.items():
+        others = df.filter(F.col(c).isNotNull() & ~F.col(c).isin(list(values))).agg(F.count_distinct(c))
+        frames.append(_labelled(t.relation, c, "accepted_values", others))
+    return frames
+
+
+def column_tests(relations: dict[str, DataFrame], declared: list[RelationTests], references: list[Reference]) -> DataFrame:
+    """One row per declared test: relation, column_name, test and failures (0 if it passes).
+
+    Failures are NULL rows (not_null), repeated values or combinations (unique),
+    distinct values outside the list (accepted_values), rows whose expression is
+    not true, and non-NULL rows without a parent (relationships).  An
+    expression starts with the column it tests.
+    """
+    frames = [frame for t in declared for frame in _column_test_rows(relations[t.relation], t)]
+    for r in references:
+        # Counted per key first, so a key with very many rows joins as one.
+        keys = relations[r.relation].filter(F.col(r.column).isNotNull()).groupBy(F.col(r.column).alias("key")).count()
+        parents = relations[r.parent].select(F.col(r.parent_column).alias("key"))
+        missing = keys.join(parents, "key", "left_anti").agg(F.sum("count"))
+        frames.append(_labelled(r.relation, r.column, "relationships", missing))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def run_tests(relations: dict[str, DataFrame], declared: list[RelationTests],
               singular: dict[str, DataFrame]) -> DataFrame:
     """One row per test: relation, test name, type, number of failing rows, status."""

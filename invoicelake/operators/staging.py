@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.functions.casts import typed_sql
+from invoicelake.sources.tables import keep_last_of_repeated_keys
 
 PAYLOAD = "_payload"
 
@@ -30,6 +31,7 @@ def with_payload(raw: DataFrame) -> DataFrame:
     """
     if PAYLOAD in raw.columns:
         return raw
+    keep_last_of_repeated_keys(raw.sparkSession)
     return raw.withColumn(PAYLOAD, F.try_parse_json("raw_json"))
 
 

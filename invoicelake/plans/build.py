@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.operators import incremental, quality
+from invoicelake.operators.conform import document_orders
 from invoicelake.operators.staging import PAYLOAD, staging_row_counts, with_payload
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.state import TableStore
@@ -65,6 +66,7 @@ def build_warehouse(
     store.commit(replace={
         "consolidate_orders": wh.consolidated_orders,
         "classify_components": wh.classified_components,
+        "document_orders": document_orders(wh.stage_documents),
     })
     wh.use("consolidated_orders", store.read("consolidate_orders"))
     wh.use("classified_components", store.read("classify_components"))

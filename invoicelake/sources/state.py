@@ -86,7 +86,8 @@ class TableStore:
         entries = []
         for op, frames in (("=", replace or {}), ("+", append or {})):
             for name, df in frames.items():
-                version = f"v-{uuid.uuid4().hex}"
+                # Short, as the marker's name lists every table of the commit and file names end at 255 bytes.
+                version = f"v-{uuid.uuid4().hex[:12]}"
                 df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{version}")
                 entries.append(f"{name}{op}{version}")
         seq = self._next_sequence()

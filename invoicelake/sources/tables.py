@@ -48,6 +48,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let Spark parse JSON objects that repeat a key, taking the last value as most parsers do.
+
+    By default Spark takes such a text for invalid, and a whole document would come out empty.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
     """Spread a narrow input over all cores before CPU-heavy per-row work (JSON parsing).
 
