@@ -2,9 +2,9 @@
 
 Everything runs as column expressions in one scan, without a shuffle:
 
-1. a text without any licence word takes the short way out;
-2. otherwise its words are joined by single blanks, and a rule runs only when
-   the text holds the rule's keyword;
+1. the words of a text are joined by single blanks;
+2. a rule runs only when these words hold the rule's keyword, and base phrases
+   are looked up only where one of them stands;
 3. every match is an interval.  An interval inside another one is suppressed;
    of equal intervals the rule with the higher priority wins.
 
@@ -14,6 +14,9 @@ one after the other.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +31,6 @@ BASE_PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Every base phrase and every rule needs one of these.
-LICENSE_WORDS = r"(?i)licen[cs]e|\bcc0|\bcc[^0-9A-Za-z]+by|public domain|rights reserved|permi(?:ssion|tted)|cecill|wtfpl|endorse|advertising materials|beer in return|want to|warranty|confidential"
 
 
 def _words_in(text: Column) -> Column:
@@ -112,10 +113,10 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     gap = f"[^{WORD_CHARS}]+"
 
     scanned = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", _words_in(F.col("text")).alias("n_words"), F.col("text").rlike(LICENSE_WORDS).alias("candidate")
+        "doc_id", "text", _words_in(F.col("text")).alias("n_words"), F.regexp_replace(F.lower("text"), gap, " ").alias("plain")
     )
-    places = F.when(F.col("candidate"), F.regexp_extract_all("text", F.lit(base), F.lit(0)))
-    plain = F.when(F.col("candidate"), F.regexp_replace(F.lower("text"), gap, " "))
+    has_phrase = reduce(or_, (F.contains("plain", F.lit(phrase)) for phrase in BASE_PHRASES))
+    places = F.when(has_phrase, F.regexp_extract_all("text", F.lit(base), F.lit(0)))
     first_words = F.transform("places", lambda place: F.regexp_extract(F.lower(place), f"^[{WORD_CHARS}]+", 0))
     found = F.expr(
         f"flatten(transform(filter(rule_table, g -> contains(plain, g.keyword)), g -> flatten(transform(g.rules, r -> {_MATCHES}))))"
@@ -123,9 +124,9 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     pieces = F.split("text", base, -1)
     has_place = F.size("starts") > 0
     return (
-        scanned.withColumns({"places": places, "plain": plain})
+        scanned.withColumn("places", places)
         .withColumns({"starts": F.coalesce(first_words, F.expr("array()")), "rule_table": _rule_table(rules)})
-        .withColumn("found", F.when(F.col("candidate"), found))
+        .withColumn("found", found)
         .withColumn("kept", F.when(F.size("found") > 0, F.expr(_KEPT)))
         .select(
             "doc_id",

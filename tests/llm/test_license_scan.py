@@ -59,6 +59,37 @@ def test_rules_are_many_and_valid():
         re.compile(rule.pattern)
 
 
+def wordings(pattern):
+    """All texts that a rule's pattern stands for, with one letter in a gap of any length."""
+    pattern = re.sub(r"\.\{0,\d+\}\?", "x", pattern).replace("[cs]", "(?:c|s)")
+    pattern = re.sub(r"([a-z ])\?", r"(?:\1)?", pattern)
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group is None:
+        return {pattern}
+    choices = group[1].split("|") + [""] * bool(group[2])
+    return set().union(*(wordings(pattern[: group.start()] + choice + pattern[group.end() :]) for choice in choices))
+
+
+def test_every_wording_of_a_rule_is_found(spark):
+    shortest = []
+    for rule in signature_rules():
+        texts = wordings(rule.pattern)
+        assert all(re.fullmatch(rule.pattern, text) and rule.keyword in text for text in texts), rule
+        shortest.append(min(texts, key=lambda text: (len(text), text)))
+    docs = spark.createDataFrame(list(enumerate(shortest)), "doc_id long, text string")
+    assert [r.doc_id for r in scan_licenses(docs).collect() if not r.labels] == []
+
+
+def test_mentions_between_marks_and_across_lines(spark):
+    texts = ["_CC BY_ 4.0", "photo_cc_by.jpg", "All rights\nreserved", "placed in the public\n * domain", "MIT No Attribution"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in scan_licenses(docs).collect()}
+    assert [found[i].labels for i in range(5)] == ["CC-BY-4.0,cc-by", "cc-by", "all-rights-reserved", "public-domain", "MIT-0"]
+    for i, text in enumerate(texts):
+        r = found[i]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == base(text), text
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = scan_licenses(odd_docs).collect()
     assert len(found) == odd_docs.count()
