@@ -3,8 +3,8 @@
 Word, symbol and repetition counts of a text come from column expressions.
 Their distribution in every language and source is summarised in mergeable
 quantile sketches.  A document fails when a measure lies far outside the
-middle half of its group; small groups borrow from the sketch of all
-documents.  The limits are joined back to the documents.
+middle half of its group or of other sources; small groups borrow from the
+sketch of all documents.  The limits are joined back to the documents.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ MEASURES = {
 FENCE = 8.0
 #: A group with fewer documents uses the limits of all documents.
 MIN_GROUP = 200
+#: Parts that sources are dealt into, to compare each with sources of other parts.
+PARTS = 32
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -100,26 +102,55 @@ def _shares(measured: DataFrame) -> DataFrame:
     )
 
 
+def _limits(sketches: DataFrame, keys: tuple[str, ...], prefix: str) -> DataFrame:
+    """``keys`` with the highest usual value of each measure, as ``prefix`` + its name, from one sketch per row."""
+
+    def limit(name: str, odd: float):
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        return (high + F.greatest(F.lit(odd), FENCE * (high - low))).alias(prefix + name)
+
+    return sketches.select(*keys, *(limit(*item) for item in MEASURES.items()))
+
+
+def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
+    merged = (F.kll_merge_agg_double(name).alias(name) for name in MEASURES)
+    return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *merged)
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Highest allowed value of each measure per (lang, source), from quantile sketches.
 
     A group of fewer than ``MIN_GROUP`` documents gets the limits of all
     documents, from the merged sketches of all groups.
+
+    No limit is higher than that of other sources in the same language, or in
+    all languages if it has no others, so a source full of junk can't raise its
+    own.  Sources are dealt into ``PARTS`` parts, and the others of a source are
+    those of the other parts: that takes a fixed number of merges per language.
+    Only a table whose sources are all in one part has nothing to compare with.
     """
     sketches = saved(
-        measured.groupBy("lang", "source").agg(
-            F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES)
-        ),
+        measured.groupBy("lang", "source")
+        .agg(F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES))
+        .withColumn("part", F.pmod(F.xxhash64("source"), F.lit(PARTS))),
         "quality-sketches",
     )
-    merged = sketches.agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MEASURES))
+    parts = saved(_merged(sketches, "lang", "part"), "quality-parts")
+    elsewhere = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).filter("other <> part")
+    others = _limits(_merged(elsewhere, "lang", "other"), ("lang", "other"), "others_").withColumnRenamed("lang", "o_lang")
+    outside = _limits(_merged(elsewhere, "other"), ("other",), "outside_").withColumnRenamed("other", "o_part")
+    joined = (
+        _limits(sketches, ("lang", "source", "part", "n"), "own_")
+        .join(_limits(_merged(parts).filter("n > 0"), (), "all_"), F.lit(True))
+        .join(others, F.col("lang").eqNullSafe(F.col("o_lang")) & (F.col("part") == F.col("other")), "left")
+        .join(outside, F.col("part") == F.col("o_part"), "left")
+    )
 
-    def limit(name: str, odd: float):
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(F.lit(odd), FENCE * (high - low))).alias(f"max_{name}")
+    def limit(name: str):
+        own = F.when(F.col("n") >= MIN_GROUP, F.col(f"own_{name}")).otherwise(F.col(f"all_{name}"))
+        return F.least(own, F.coalesce(f"others_{name}", f"outside_{name}")).alias(f"max_{name}")
 
-    return sketches.join(merged, F.lit(True)).select("lang", "source", *(limit(*item) for item in MEASURES.items()))
+    return joined.select("lang", "source", *map(limit, MEASURES))
 
 
 def judge_quality(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

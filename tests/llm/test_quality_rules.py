@@ -39,6 +39,21 @@ def test_verdicts_agree_with_labels(spark, sf01):
     assert sum(kept[0]) < 0.4 * len(kept[0])
 
 
+def numbered_text(k, length=5):
+    """A made-up text of 80 different words of one length."""
+    return " ".join(f"{(k * 80 + i) * 7919 % 10**length:0{length}d}".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(80))
+
+
+def test_junk_in_a_source_does_not_raise_its_limit(spark):
+    """Half and all of a source are made-up symbol junk; the other sources are clean."""
+    rows = [(k, numbered_text(k), "en", f"clean{k % 4}") for k in range(2400)]
+    for source, share in (("half", 2), ("whole", 1)):
+        rows += [(len(rows) + k, numbered_text(k).replace("a", "#|") if k % share == 0 else numbered_text(k), "en", source) for k in range(400)]
+    texts = {row[0]: row[1] for row in rows}
+    for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect():
+        assert r.kept == ("#" not in texts[r.doc_id]), r
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = judge_quality(odd_docs).collect()
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
