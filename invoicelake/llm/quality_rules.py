@@ -3,8 +3,8 @@
 Word, symbol and repetition counts of a text come from column expressions.
 Their distribution in every language and source is summarised in mergeable
 quantile sketches.  A document fails when a measure lies far outside the
-middle half of its group or of other sources; small groups borrow from the
-sketch of all documents.  The limits are joined back to the documents.
+middle half of its group or of other sources; small groups borrow from their
+language, and small languages from all documents.  The limits are joined back to the documents.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.llm.storage import saved
@@ -31,8 +31,8 @@ MEASURES = {
 }
 #: Distance from the upper quartile, in widths of the middle half.
 FENCE = 8.0
-#: A group with fewer documents uses the limits of all documents.
-MIN_GROUP = 200
+#: Number of documents at which a group's own limit counts as much as the wider one.
+GROUP_WEIGHT = 200
 #: Parts that sources are dealt into, to compare each with sources of other parts.
 PARTS = 32
 
@@ -102,7 +102,7 @@ def _shares(measured: DataFrame) -> DataFrame:
     )
 
 
-def _limits(sketches: DataFrame, keys: tuple[str, ...], prefix: str) -> DataFrame:
+def _limits(sketches: DataFrame, keys: tuple[str | Column, ...], prefix: str) -> DataFrame:
     """``keys`` with the highest usual value of each measure, as ``prefix`` + its name, from one sketch per row."""
 
     def limit(name: str, odd: float):
@@ -117,17 +117,25 @@ def _merged(sketches: DataFrame, *keys: str) -> DataFrame:
     return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *merged)
 
 
+def _blend(limit: Column, n: Column, wider: Column) -> Column:
+    """``limit`` of ``n`` documents, drawn towards ``wider`` the fewer they are: a weighted geometric mean."""
+    return F.exp((n * F.log(limit) + GROUP_WEIGHT * F.log(wider)) / (n + GROUP_WEIGHT))
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Highest allowed value of each measure per (lang, source), from quantile sketches.
 
-    A group of fewer than ``MIN_GROUP`` documents gets the limits of all
-    documents, from the merged sketches of all groups.
-
-    No limit is higher than that of other sources in the same language, or in
-    all languages if it has no others, so a source full of junk can't raise its
-    own.  Sources are dealt into ``PARTS`` parts, and the others of a source are
-    those of the other parts: that takes a fixed number of merges per language.
-    Only a table whose sources are all in one part has nothing to compare with.
+    The limit of a group is blended with that of the other sources of its
+    language, and theirs with that of the other sources in all languages, by
+    number of documents.  The usual length of words depends on the script, so
+    there the whole language takes the place of all languages unless its limit
+    is the lower one.
+
+    No limit is higher than that of the other sources, so a source full of junk
+    can't raise its own.  Sources are dealt into ``PARTS`` parts, and the others
+    of a source are those of the other parts: that takes a fixed number of merges
+    per language.  Only a table whose sources are all in one part, and word
+    lengths in a language of one source, have nothing to compare with.
     """
     sketches = saved(
         measured.groupBy("lang", "source")
@@ -137,18 +145,24 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     )
     parts = saved(_merged(sketches, "lang", "part"), "quality-parts")
     elsewhere = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).filter("other <> part")
-    others = _limits(_merged(elsewhere, "lang", "other"), ("lang", "other"), "others_").withColumnRenamed("lang", "o_lang")
+    others = _limits(_merged(elsewhere, "lang", "other"), ("lang", "other", F.col("n").alias("n_others")), "others_").withColumnRenamed("lang", "o_lang")
+    languages = _limits(_merged(parts, "lang"), ("lang",), "language_").withColumnRenamed("lang", "l_lang")
     outside = _limits(_merged(elsewhere, "other"), ("other",), "outside_").withColumnRenamed("other", "o_part")
     joined = (
         _limits(sketches, ("lang", "source", "part", "n"), "own_")
         .join(_limits(_merged(parts).filter("n > 0"), (), "all_"), F.lit(True))
         .join(others, F.col("lang").eqNullSafe(F.col("o_lang")) & (F.col("part") == F.col("other")), "left")
+        .join(languages, F.col("lang").eqNullSafe(F.col("l_lang")))
         .join(outside, F.col("part") == F.col("o_part"), "left")
     )
 
     def limit(name: str):
-        own = F.when(F.col("n") >= MIN_GROUP, F.col(f"own_{name}")).otherwise(F.col(f"all_{name}"))
-        return F.least(own, F.coalesce(f"others_{name}", f"outside_{name}")).alias(f"max_{name}")
+        if name == "word_length":
+            widest = F.greatest(f"language_{name}", f"all_{name}")
+        else:
+            widest = F.coalesce(f"outside_{name}", f"all_{name}")
+        others = F.coalesce(_blend(F.col(f"others_{name}"), F.col("n_others"), widest), widest)
+        return _blend(F.least(f"own_{name}", others), F.col("n"), others).alias(f"max_{name}")
 
     return joined.select("lang", "source", *map(limit, MEASURES))
 

@@ -54,6 +54,15 @@ def test_junk_in_a_source_does_not_raise_its_limit(spark):
         assert r.kept == ("#" not in texts[r.doc_id]), r
 
 
+def test_rare_languages_keep_their_long_words(spark):
+    """Made-up texts with few blanks stay, however few there are and whether from one source or several."""
+    rows = [(k, numbered_text(k), "en", f"s{k % 4}") for k in range(2400)]
+    for lang, n, sources in (("th", 199, 1), ("ja", 200, 1), ("zh", 20, 3), ("lo", 3, 1)):
+        rows += [(len(rows) + k, numbered_text(k, 24 + k % 12), lang, f"s{k % sources}") for k in range(n)]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert [r.doc_id for r in found if not r.kept] == []
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = judge_quality(odd_docs).collect()
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
