@@ -51,8 +51,9 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every document's words in training sequences."""
-    return pack_sequences(read_table(spark, tables_dir, "documents"))
+    """Place of every document's words in training sequences that hold no near duplicates."""
+    docs = read_table(spark, tables_dir, "documents")
+    return pack_sequences(docs, clusters=near_duplicate_groups(docs))
 
 
 def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

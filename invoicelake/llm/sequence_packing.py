@@ -3,12 +3,13 @@
 Best fit with conflicts: the open sequences are ordered by free room.  A
 piece goes into the fullest sequence that still holds it and has no conflict;
 the search goes on to the next one until one fits.  A sequence carries two
-64-bit maps, of its sources and of its clusters of duplicates: copies of one
-text never share a sequence, and a second document of a source is only
+64-bit maps, of its sources and of its clusters of duplicates: documents of one
+cluster never share a sequence, and a second document of a source is only
 accepted when no sequence without that source has room.
 
-Each task packs the rows it reads, a bounded number at a time, so there is no
-shuffle and no group that grows with a source.
+Texts are counted where they are read; only ids, sizes and hashes go on.  Each
+task packs the rows it gets, a bounded number at a time, so no group grows with
+a source.
 """
 
 from __future__ import annotations
@@ -62,6 +63,12 @@ def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity
     return placed, offsets
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = pa.array(word_counts(batch.column(1)), pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, *batch.columns[2:]], ["id", "size", "copies", "source"])
+
+
 def _pack(capacity: int):
     def emit(rows: list[pa.RecordBatch], part: int, base: int) -> tuple[pa.RecordBatch, int]:
         ids, sizes, clusters, sources = (np.concatenate([np.asarray(r.column(k)) for r in rows]) for k in range(4))
@@ -86,8 +93,7 @@ def _pack(capacity: int):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sizes = pa.array(word_counts(batch.column(1)), pa.int64())
-            rows.append(pa.RecordBatch.from_arrays([batch.column(0), sizes, *batch.columns[2:]], ["id", "size", "cluster", "source"]))
+            rows.append(batch)
             held += batch.num_rows
             if held >= WINDOW_ROWS:
                 out, base = emit(rows, part, base)
@@ -99,7 +105,7 @@ def _pack(capacity: int):
     return pack
 
 
-def pack_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_sequences(docs: DataFrame, capacity: int = CAPACITY, clusters: DataFrame | None = None) -> DataFrame:
     """Assign every word of every document to a place in a sequence of ``capacity`` words.
 
     Reads doc_id, text and source.  Texts longer than a sequence are cut into
@@ -107,14 +113,21 @@ def pack_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     piece: sequence_id, position (first word's place in the sequence), doc_id,
     start_word (first word's place in the document) and n_words.
 
-    Documents with equal text form a cluster of duplicates.  NULL texts and
-    texts without words take no room and give no row; a NULL doc_id counts as
-    -1, a NULL source as a source of its own.
+    ``clusters`` has the cluster of duplicates of each document, as doc_id and
+    component_id.  Documents without one, or all if it isn't given, form a
+    cluster with those of equal text.  NULL texts and texts without words take
+    no room and give no row; a NULL doc_id counts as -1, a NULL source as a
+    source of its own.
     """
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
         "text",
-        F.xxhash64("text").alias("cluster"),
+        F.xxhash64("text").alias("copies"),
         F.xxhash64(F.col("source").isNull(), "source").alias("source_hash"),
-    )
+    ).mapInArrow(_measure, "id long, size long, copies long, source long")
+    if clusters is not None:
+        # Repeated rows of a document have one cluster.
+        known = clusters.filter("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(F.min("component_id").alias("component"))
+        cluster = F.when(F.col("component").isNotNull(), F.xxhash64("component")).otherwise(F.col("copies"))
+        rows = rows.join(known, "id", "left").select("id", "size", cluster.alias("copies"), "source")
     return rows.mapInArrow(_pack(capacity), "sequence_id long, position long, doc_id long, start_word long, n_words long")

@@ -5,6 +5,7 @@ from collections import defaultdict
 from hypothesis import given
 from hypothesis import strategies as st
 
+from invoicelake.llm.queries import packed_sequences
 from invoicelake.llm.sequence_packing import best_fit, pack_sequences
 
 
@@ -41,6 +42,17 @@ def test_every_word_has_one_place(spark, sf01):
     assert sum(used.values()) > 0.93 * 2048 * len(used)
 
 
+def test_near_copies_stay_apart(spark, tmp_path):
+    """Made-up near copies, each with one word of its own, go to different sequences."""
+    rows = [(k, " ".join(f"w{i}" for i in range(100)) + f" end{k}", "a") for k in range(12)]
+    rows += [(k, " ".join(f"x{k}y{i}" for i in range(100)), "b") for k in range(12, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    placed = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in placed) == list(range(60))
+    assert len({r.sequence_id for r in placed if r.doc_id < 12}) == 12
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = pack_sequences(odd_docs).collect()
     assert {r.doc_id for r in rows} == {1, 5, 6, 7, 9, -1}
