@@ -45,7 +45,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows; NULL counts as empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -55,7 +55,7 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(raw, np.uint8) if raw is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        end = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1
         end = min(max(end, first + 1), len(column))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
@@ -82,6 +82,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of a byte buffer as an Arrow text column."""
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    places = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data[places]))]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers).cast(pa.string())
+
+
 def word_counts(column: pa.Array) -> np.ndarray:
     """Number of white-space separated words of each text."""
     counts = np.zeros(len(column), np.int64)
