@@ -1,16 +1,21 @@
-"""Regular expressions as one deterministic automaton that looks for all of them at once.
+"""Regular expressions as one deterministic automaton that looks for all of them in one pass over a text.
 
 :func:`compile_rules` takes a few plain constructs: characters, escapes, classes
 in brackets, groups, ``|``, ``?``, ``*``, ``+``, ``{n}`` and ``{n,}``.  Each rule becomes a
 graph of character steps; the subset construction turns all graphs
 into one automaton over bytes, and states that behave alike are merged.  The result is
-a pair of arrays: the next state for each state and byte class, and the rules that have
-just matched for each state.
+a pair of arrays: the next state for each state and byte class, and the rules found
+in each state.
+
+The automaton reads a text from its end.  So it finds where matches begin, which
+is what leftmost matches are chosen by.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
+from operator import getitem, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,13 +30,20 @@ class Automaton(NamedTuple):
     step: np.ndarray
     found: np.ndarray
 
-    def rows(self) -> list[list]:
-        """The step array as linked lists: ``row[class]`` is the next row, and the last entry of a row its found bits."""
+    def rows(self) -> list:
+        """The first of a set of linked lists: ``row[class]`` is the next row, ``row[-1]`` the state's number in ``found``."""
         rows: list[list] = [[] for _ in self.found]
-        for row, steps, found in zip(rows, self.step.tolist(), self.found.tolist(), strict=True):
-            row.extend(rows[k] for k in steps)
-            row.append(found)
-        return rows
+        for k, (row, steps) in enumerate(zip(rows, self.step.tolist(), strict=True)):
+            row.extend(rows[j] for j in steps)
+            row.append(k)
+        return rows[0]
+
+
+def match_starts(machine: Automaton, first_row: list, text: bytes) -> np.ndarray:
+    """For each byte of ``text`` the bits of the rules that have a match beginning there."""
+    steps = accumulate(text.translate(machine.byte_class)[::-1], getitem, initial=first_row)
+    states = np.fromiter(map(itemgetter(-1), steps), np.int32, len(text) + 1)
+    return machine.found[states[:0:-1]]
 
 
 class _Graph:
@@ -124,47 +136,43 @@ def _parse(pattern: str, any_case: bool) -> tuple:
     return tree
 
 
-def _draw(graph: _Graph, tree: tuple, start: int, backwards: bool) -> int:
-    """Add a pattern's steps from ``start`` on; returns the place where it ends."""
+def _draw(graph: _Graph, tree: tuple, start: int) -> int:
+    """Add a pattern's steps, last character first, from ``start`` on; returns the place where it ends."""
     kind = tree[0]
     if kind == "bytes":
         end = graph.place()
         graph.steps[start].append((tree[1], end))
         return end
     if kind == "row":
-        for part in reversed(tree[1]) if backwards else tree[1]:
-            start = _draw(graph, part, start, backwards)
+        for part in reversed(tree[1]):
+            start = _draw(graph, part, start)
         return start
     end = graph.place()
     if kind == "either":
         for part in tree[1]:
-            graph.free[_draw(graph, part, start, backwards)].append(end)
+            graph.free[_draw(graph, part, start)].append(end)
         return end
     _, part, least, most = tree
     for _ in range(least):
-        start = _draw(graph, part, start, backwards)
+        start = _draw(graph, part, start)
     if most is None:
         again = graph.place()
         graph.free[start].append(again)
-        graph.free[_draw(graph, part, again, backwards)].append(again)
+        graph.free[_draw(graph, part, again)].append(again)
         graph.free[again].append(end)
     else:
         graph.free[start].append(end)
         for _ in range(most - least):
-            start = _draw(graph, part, start, backwards)
+            start = _draw(graph, part, start)
             graph.free[start].append(end)
     return end
 
 
-def compile_rules(rules: Sequence[tuple[str, bool]], anywhere: bool = True, backwards: bool = False) -> Automaton:
-    """One automaton for all ``rules`` (pattern, letters in either case).
-
-    With ``anywhere`` a match may begin at every byte, else only at the first one.
-    With ``backwards`` the automaton reads a text from its end.
-    """
+def compile_rules(rules: Sequence[tuple[str, bool]]) -> Automaton:
+    """One automaton for all ``rules`` (pattern, letters in either case)."""
     graph = _Graph()
     start = graph.place()
-    ends = {_draw(graph, _parse(pattern, any_case), start, backwards): k for k, (pattern, any_case) in enumerate(rules)}
+    ends = {_draw(graph, _parse(pattern, any_case), start): k for k, (pattern, any_case) in enumerate(rules)}
 
     # Bytes that no rule tells apart share a class.
     sets = sorted({s for steps in graph.steps for s, _ in steps}, key=sorted)
@@ -179,8 +187,8 @@ def compile_rules(rules: Sequence[tuple[str, bool]], anywhere: bool = True, back
         steps = [s for p in places for s in graph.steps[p]]
         row = []
         for sample in samples.tolist():
-            reached = graph.reached([to for on, to in steps if sample in on])
-            reached = reached | begin if anywhere else reached
+            # A match may end at every byte, so the begin is always among the places.
+            reached = graph.reached([to for on, to in steps if sample in on]) | begin
             if reached not in numbers:
                 numbers[reached] = len(todo)
                 todo.append(reached)

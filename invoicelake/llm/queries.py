@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicelake.llm.collocations import mine_collocations
 from invoicelake.llm.language_id import identify_language
 from invoicelake.llm.license_scan import scan_licenses
 from invoicelake.llm.near_duplicates import near_duplicate_groups
 from invoicelake.llm.quality_rules import judge_quality
+from invoicelake.llm.secret_scan import secret_report
 from invoicelake.llm.sequence_packing import pack_sequences
 from invoicelake.llm.site_quality import classify_site_quality
 from invoicelake.llm.source_mixing import mix_sources
+from invoicelake.llm.token_alignment import alignment_report
 from invoicelake.llm.token_shards import write_token_shards
 from invoicelake.llm.toxicity import score_toxicity
 from invoicelake.llm.vector_search import top_matches
@@ -69,3 +72,18 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return identify_language(read_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and other secrets in every document."""
+    return secret_report(read_table(spark, tables_dir, "documents"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment_report(read_table(spark, tables_dir, "documents"))
