@@ -138,30 +138,35 @@ def align(texts: list[str | None], first: Vocabulary, second: Vocabulary) -> Ali
     return Alignment(ids, text_of, links, text_of[0][places[0][:-1]], groups)
 
 
-def group_lists(found: Alignment, n_texts: int, names: tuple[list[str], list[str]]) -> list[str]:
+def id_names(n: int, ends: tuple[str, str, str]) -> np.ndarray:
+    """Row m holds the ids 0 .. n - 1 as text, each with ``ends[m]`` after it."""
+    return np.array([[f"{k}{end}" for k in range(n)] for end in ends], dtype=object)
+
+
+def group_lists(found: Alignment, n_texts: int, names: tuple[np.ndarray, np.ndarray]) -> list[str]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``: ids of the first tokenizer, then of the second."""
     parts, keys, texts = [], [], []
-    for side, (close, end) in enumerate((("|", "|"), (";", ""))):
+    for side in (0, 1):
         starts = found.groups[side].starts
         marks = np.zeros(len(found.ids[side]), np.int64)
         marks[starts[1:] - 1] = 1
         if len(found.group_texts):
             last = np.append(found.group_texts[1:] != found.group_texts[:-1], True)
             marks[starts[1:][last] - 1] = 2
-        after = (",", close, end)
-        parts += [names[side][k] + after[m] for k, m in zip(found.ids[side].tolist(), marks.tolist(), strict=True)]
+        parts.append(names[side][marks, found.ids[side]])
         keys.append(np.repeat(np.arange(len(starts) - 1) * 2 + side, np.diff(starts)))
         texts.append(found.texts[side])
     order = np.argsort(np.concatenate(keys), kind="stable")
     bounds = np.searchsorted(np.concatenate(texts)[order], np.arange(n_texts + 1)).tolist()
-    ordered = [parts[k] for k in order.tolist()]
+    ordered = np.concatenate(parts)[order].tolist()
     return ["".join(ordered[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def _aligned(paths: tuple[str, str]):
     """A function that aligns an Arrow text column: yields (first row, end row, alignment, group lists)."""
     first, second = byte_vocabulary(paths[0]), piece_vocabulary(paths[1])
-    names = tuple([str(k) for k in range(len(v.pieces))] for v in (first, second))
+    # What follows an id: another of its group, the other tokenizer's or the next group, or the text's end.
+    names = id_names(len(first.pieces), (",", "|", "|")), id_names(len(second.pieces), (",", ";", ""))
 
     def chunks(column: pa.Array) -> Iterator[tuple[int, int, Alignment, list[str]]]:
         for start, end, _, _ in text_chunks(column):
