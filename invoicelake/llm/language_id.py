@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -239,6 +240,8 @@ def identify_language(
         lookup = _Lookup(model.pieces)
         for batch in batches:
             best, score = language_scores(batch.column("text"), model, lookup)
+            lettered = np.array(pc.match_substring_regex(batch.column("text"), r"\p{L}").fill_null(False))
+            best, score = np.where(lettered, best, -1), np.where(lettered, score, 0.0)
             found = names.take(pa.array(np.where(best < 0, len(names) - 1, best)))
             kept = [name for name in batch.schema.names if name != "text" or "text" in carry]
             yield pa.RecordBatch.from_arrays(

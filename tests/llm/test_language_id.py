@@ -41,3 +41,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert all(r.lang_pred == "und" and r.score == 0 for r in found if r.doc_id in (2, 3, 4, 8, 9))
     assert identify_language(no_docs).count() == 0
     assert {r.lang_pred for r in identify_language(odd_docs, no_docs).collect()} == {"und"}
+
+
+def test_signs_are_no_letters(spark):
+    rows = [(k, f"der Hund läuft {k}", "de") for k in range(30)] + [(100, "100 € – 200 €", None), (101, "Ä", None)]
+    found = {r.doc_id: r for r in identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (found[100].lang_pred, found[100].score) == ("und", 0.0) and found[101].lang_pred == "de"
