@@ -12,12 +12,14 @@ from invoicelake.jobs import metric_jobs
 from invoicelake.jobs.ingest_jobs import execute_ingestion, run_stamp, seed_store
 from invoicelake.jobs.quality_jobs import quality_report
 from invoicelake.operators import quality
+from invoicelake.operators.logged_answers import answer_logged_plans
+from invoicelake.operators.semantic_objects import metric_catalog
 from invoicelake.plans.build import build_warehouse
 from invoicelake.plans.refresh import MARTS, mart_rows, refresh_marts
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.landing import read_landing_table
 from invoicelake.sources.state import TableStore
-from invoicelake.sources.tables import new_run_dir, read_table
+from invoicelake.sources.tables import new_run_dir, read_table, work_root
 
 STANDING_REPORTS: list[Callable[[Warehouse], DataFrame]] = [
     metric_jobs.metric_total_spend,
@@ -92,3 +94,13 @@ def refresh_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the marts over the present raw table, then load the landing drop and refresh them."""
     store, *intervals = _built_store(spark, tables_dir, "refresh")
     return refresh_warehouse(store, read_landing_table(spark, tables_dir), *intervals)
+
+
+def answer_logged_plans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer every valid logged metric-query plan from marts that are written once."""
+    work_root(spark)
+    wh = Warehouse.from_tables(spark, tables_dir)
+    for relation in ("fct_orders", "fct_order_lines", "dim_merchants"):
+        wh.use(relation, getattr(wh, relation).checkpoint())
+    catalog = metric_catalog(read_table(spark, tables_dir, "semantic_objects"))
+    return answer_logged_plans(read_table(spark, tables_dir, "agent_traces"), catalog, wh)
