@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from invoicelake.llm.storage import saved
+from invoicelake.llm.storage import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregates that combine before the shuffle.  Rounds end when none
     changes anything.  Links with a NULL end are ignored.
     """
+    scratch = Scratch()
     both = links.filter("a <> b").select("a", "b")
-    both = saved(both.union(both.select("b", "a")).distinct(), "links")
-    labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
+    both = scratch.save(both.union(both.select("b", "a")).distinct(), "links")
+    labels = scratch.save(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
+    kept = labels
     while True:
         near = (
             both.join(labels, both.b == labels.node)
@@ -30,13 +32,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.least("component", "near").alias("component"), F.col("component").alias("old")
         )
         roots = labels.select(F.col("node").alias("root"), F.col("component").alias("root_component"))
-        stepped = saved(
+        stepped = scratch.save(
             lower.join(roots, lower.component == roots.root).select(
                 "node", F.least("component", "root_component").alias("component"), "old"
             ),
             "labels",
         )
         changed = stepped.filter("component <> old").limit(1).count()
-        labels = stepped.select("node", "component")
+        scratch.remove(kept)
+        kept, labels = stepped, stepped.select("node", "component")
         if not changed:
+            scratch.remove(both)
             return labels

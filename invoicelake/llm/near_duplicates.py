@@ -8,9 +8,9 @@ similar sets agree in many of them.  The work goes in steps:
 1. one pass over the texts makes the registers; documents with equal sets
    form a class, which goes on as one row;
 2. five registers make a band; classes that share a band are candidates.
-   In the first rounds each class is compared with one class of each of its
-   bands, which joins up a large group of copies with few comparisons per
-   member;
+   In the first rounds each class is linked with one class at most, a pivot of
+   one of its bands, which joins up a large group of copies with one link and
+   one comparison of texts per member;
 3. then only classes that share a band but not yet a group are compared;
 4. a pair first has to pass a comparison of its sizes and of one bit per
    register, inside the join, so documents that merely share a passage make no
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.llm.components import connected_components
-from invoicelake.llm.storage import saved
+from invoicelake.llm.storage import Scratch
 from invoicelake.llm.text_arrays import mix, shingle_sets
 
 SHINGLE_WORDS = 5
@@ -202,16 +202,26 @@ def _mixed_bands(grouped: DataFrame, turn: int) -> DataFrame:
 
 
 def _pairs_with_pivots(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each member with the pivots of its bands that are in other groups: one row per member and band at most."""
+    """Each member (a) with the pivots (b) of its bands that are in other groups."""
     return (
         grouped.join(_mixed_bands(grouped, turn), "band")
         .filter((F.col("component") != F.col("pivot.component")) & _may_be_similar("mark", "pivot.mark", percent))
-        .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
+        .select(F.col("id").alias("a"), F.col("pivot.id").alias("b"))
         .distinct()
     )
 
 
-def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _one_pivot_each(likely: DataFrame, percent: int) -> DataFrame:
+    """One pivot per member: the first in an order that all share, so that pivots link up as well.
+
+    Pivots whose estimate lies below the threshold come last.  What a member misses here
+    is found when groups are compared.
+    """
+    order = F.struct(F.col("estimate") < percent / 100, F.xxhash64("b"), "b")
+    return likely.groupBy("a").agg(F.min_by("b", order).alias("b"))
+
+
+def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs that share a band but no group and may reach the threshold.
 
     In a band of few members they are joined pair by pair.  In a larger band,
@@ -220,7 +230,7 @@ def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int) ->
     all but surely reach the threshold become rows.
     """
     mixed = _mixed_bands(grouped, PIVOT_ROUNDS).select("band", F.col("pivot.component").alias("main"), "members")
-    open_rows = saved(grouped.join(mixed, "band"), "open")
+    open_rows = scratch.save(grouped.join(mixed, "band"), "open")
     few = open_rows.filter(F.col("members") <= PAIRED_MEMBERS)
     outside = few.filter("component <> main").select(
         "band", F.col("id").alias("x"), F.col("component").alias("x_component"), F.col("mark").alias("x_mark")
@@ -239,7 +249,9 @@ def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int) ->
         F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_MEMBERS)).alias("block"),
     )
     sets = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_short_sets, "id long, hashes binary")
-    many = saved(many.join(saved(sets, "sets"), "id"), "blocks")
+    sets = scratch.save(sets, "sets")
+    many = scratch.save(many.join(sets, "id"), "blocks")
+    scratch.remove(sets)
     member = F.struct("id", "component", "hashes")
     blocks = many.groupBy("band", "block").agg(F.collect_list(member).alias("right"))
     outsiders = many.filter("outside").groupBy("band", "block").agg(F.collect_list(member).alias("left"))
@@ -297,42 +309,47 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     share a doc_id count as one document that has all their texts.  A NULL
     doc_id takes no part: its component_id is NULL and it is kept.
     """
+    scratch = Scratch()
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    sketched = saved(
+    sketched = scratch.save(
         rows.mapInArrow(_sketch, "doc_id long, n_shingles long, set_tag binary, registers binary"), "sketches"
     )
-    classes = saved(
+    classes = scratch.save(
         sketched.filter("doc_id is not null and registers is not null")
         .groupBy("set_tag")
         .agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles")),
         "classes",
     )
-    bands = saved(classes.select("id", "registers").mapInArrow(_bands, "band long, id long"), "bands")
+    bands = scratch.save(classes.select("id", "registers").mapInArrow(_bands, "band long, id long"), "bands")
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    marks = saved(
+    marks = scratch.save(
         classes.select("id", "n_shingles", "registers").mapInArrow(_marks, f"id long, n_shingles long, {', '.join(f'{m} long' for m in MARKS)}"),
         "marks",
     ).select("id", F.struct("n_shingles", *MARKS).alias("mark"))
-    members = saved(bands.join(shared.select("band"), "band").join(marks, "id"), "members")
-    texts = saved(
+    members = scratch.save(bands.join(shared.select("band"), "band").join(marks, "id"), "members")
+    scratch.remove(bands)
+    texts = scratch.save(
         rows.withColumnRenamed("doc_id", "id").join(members.select("id").distinct(), "id", "left_semi"), "texts"
     )
 
-    links = None
+    groups = None
     grouped = members.withColumn("component", F.col("id"))
     for turn in range(PIVOT_ROUNDS):
-        pairs = _pairs_with_pivots(grouped, turn, percent)
-        found = saved(_links(_likely(pairs, classes, percent).select("a", "b"), texts, percent), "links")
-        links = found if links is None else links.union(found)
+        pairs = _one_pivot_each(_likely(_pairs_with_pivots(grouped, turn, percent), classes, percent), percent)
+        links = _links(pairs, texts, percent)
+        if groups is not None:
+            links = links.union(groups.select("id", "component"))
         groups = connected_components(links).withColumnRenamed("node", "id")
-        grouped = saved(
+        before, grouped = grouped, scratch.save(
             members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
         )
-    across = _pairs_across_groups(grouped, texts, percent)
+        scratch.remove(before)
+    across = _pairs_across_groups(grouped, texts, percent, scratch)
     more_links = _links(_likely(across, classes, percent).select("a", "b"), texts, percent)
+    final = connected_components(more_links.union(groups.select("id", "component")))
+    scratch.keep_only(sketched, classes)
     # Classes whose documents share an id are one node already; copies of a class follow their smallest id.
     same_id = sketched.join(classes.select("set_tag", F.col("id").alias("class_id")), "set_tag", "left")
-    final = connected_components(links.union(more_links))
     return (
         same_id.join(final.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select(

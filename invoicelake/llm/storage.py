@@ -1,4 +1,4 @@
-"""Cut a job's lineage with a table in the folder that all executors share."""
+"""Cut a job's lineage with tables in the folder that all executors share."""
 
 from __future__ import annotations
 
@@ -16,3 +16,29 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that one job saves for its own later steps, and removes once no step reads them."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame, label: str) -> DataFrame:
+        path = new_run_dir(df.sparkSession, label)
+        df.write.parquet(path)
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._made.append((table, path))
+        return table
+
+    def remove(self, *tables: DataFrame) -> None:
+        """Delete the folders of ``tables``, which this object has saved; others are left alone."""
+        for table, path in [made for made in self._made if any(made[0] is t for t in tables)]:
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._made = [made for made in self._made if not any(made[0] is t for t in tables)]
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Remove all saved tables but ``tables``."""
+        self.remove(*[table for table, _ in self._made if not any(table is t for t in tables)])
