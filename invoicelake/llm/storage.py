@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from invoicelake.sources.tables import new_run_dir
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once and return it as read back.
+def saved(df: DataFrame, label: str, **options: object) -> DataFrame:
+    """Write ``df`` once and return it as read back; ``options`` go to the Parquet writer.
 
     Later steps start from the written rows, so a lost executor costs only
     its own tasks and nothing is computed twice.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -199,16 +199,24 @@ def token_groups(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFram
 
 _BLOCKS = (
     "block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,"
-    " n_group_links array<long>, groups_sha256 array<string>, pairs array<long>, holders array<long>,"
-    " link_docs array<int>, link_pairs array<int>, link_counts array<int>"
+    " n_group_links array<long>, groups_sha256 array<string>, pairs array<long>, holders array<long>, links binary"
 )
 _DOCUMENTS = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, n_group_links long"
 )
 
 
+#: Rows hold about a megabyte of text each, and Spark's reader unpacks many at once: small row groups bound that.
+_SMALL_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
+
+
+def place_type(n_pairs: int) -> np.dtype:
+    """The smallest number type for places in a list of ``n_pairs`` id pairs."""
+    return np.min_scalar_type(n_pairs)
+
+
 def _blocks(paths: tuple[str, str]):
-    """One row per block of documents: their figures, the id pairs linked in the block, and which document has which."""
+    """One row per block of documents: their figures, the id pairs linked in the block, and each link's place among those."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _aligned(paths)
@@ -220,8 +228,7 @@ def _blocks(paths: tuple[str, str]):
                 pairs = np.repeat(found.ids[0] << ID_BITS, per_token) + found.ids[1][found.links.columns]
                 docs = np.repeat(found.texts[0], per_token)
                 distinct, place = np.unique(pairs, return_inverse=True)
-                cells, counts = np.unique(docs * max(len(distinct), 1) + place, return_counts=True)
-                link_docs, link_pairs = np.divmod(cells, max(len(distinct), 1))
+                cells = np.unique(docs * max(len(distinct), 1) + place)
                 sizes = [np.diff(g.starts) for g in found.groups]
                 # Tokens that share a group: the row sizes give their number without listing them.
                 shared = np.zeros(n, np.int64)
@@ -232,15 +239,13 @@ def _blocks(paths: tuple[str, str]):
                     shared,
                     [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
                     distinct,
-                    np.bincount(link_pairs, minlength=len(distinct)),
-                    link_docs.astype(np.int32),
-                    link_pairs.astype(np.int32),
-                    counts.astype(np.int32),
+                    np.bincount(cells % max(len(distinct), 1), minlength=len(distinct)),
                 ]
-                types = [pa.int64()] * 6 + [pa.string()] + [pa.int64()] * 2 + [pa.int32()] * 3
+                types = [pa.int64()] * 6 + [pa.string()] + [pa.int64()] * 2
+                links = place.astype(place_type(len(distinct))).tobytes()
                 lists = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, t)) for c, t in zip(columns, types, strict=True)]
                 names = [field.split()[0] for field in _BLOCKS.split(", ")]
-                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists], names)
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists, pa.array([links], pa.binary())], names)
                 number += 1
 
     return run
@@ -250,13 +255,13 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up each document's links from the counts of its block's pairs."""
     for batch in batches:
         for k in range(batch.num_rows):
-            row = {name: batch.column(name)[k].values for name in batch.schema.names}
-            docs, pairs, times = (row[c].to_numpy() for c in ("link_docs", "link_pairs", "link_counts"))
+            row = {name: batch.column(name)[k].values for name in batch.schema.names if name != "links"}
+            links = np.frombuffer(batch.column("links")[k].as_buffer(), place_type(len(row["n"])))
+            ends = np.cumsum(row["n_links"].to_numpy())
             sums = []
             for name in ("best", "n"):
-                total = np.zeros(len(row["doc_ids"]), np.int64)
-                np.add.at(total, docs, row[name].to_numpy()[pairs] * times)
-                sums.append(pa.array(total))
+                total = np.concatenate([[0], np.cumsum(row[name].to_numpy()[links])])[ends]
+                sums.append(pa.array(np.diff(total, prepend=0)))
             figures = [row[c] for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
             yield pa.RecordBatch.from_arrays(
                 [*figures, *sums, row["groups_sha256"], row["n_group_links"]], [field.split()[0] for field in _DOCUMENTS.split(", ")]
@@ -289,7 +294,9 @@ def alignment_report(docs: DataFrame, vocabulary_dir: str | None = None) -> Data
     separate documents.  Other columns are ignored.  The vocabularies lie in
     ``vocabulary_dir`` (by default the folder named by TOKENIZER_DIR).
     """
-    blocks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks(_paths(vocabulary_dir)), _BLOCKS), "token-blocks")
+    blocks = saved(
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks(_paths(vocabulary_dir)), _BLOCKS), "token-blocks", **_SMALL_GROUPS
+    )
     of_block = (
         blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
         .join(pair_counts(blocks), "pair")

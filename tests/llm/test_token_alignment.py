@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 
+from invoicelake.llm import token_alignment
 from invoicelake.llm.token_alignment import Rows, alignment_report, byte_vocabulary, piece_vocabulary, product, token_groups, transposed
 
 
@@ -90,6 +93,18 @@ def test_groups_are_those_of_the_hash(odd_docs):
     assert Counter(hashlib.sha256(r.groups.encode()).hexdigest() if r.groups else "" for r in token_groups(odd_docs).collect()) == hashes
 
 
+def test_saved_blocks_come_in_small_row_groups(spark, monkeypatch):
+    monkeypatch.setitem(token_alignment._SMALL_GROUPS, "parquet.block.size", 1 << 20)
+    # Made-up texts, each long enough for a block of its own.
+    texts = spark.range(12).selectExpr("id as doc_id", "repeat(concat('word ', id, ' and '), 48000) as text").coalesce(1)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folders = f"{shared.removeprefix('file:')}/token-blocks-*/*.parquet"
+    earlier = set(glob.glob(folders))
+    assert alignment_report(texts).filter("n_links > 0").count() == 12
+    written = [pq.ParquetFile(f).metadata for f in set(glob.glob(folders)) - earlier]
+    assert max(m.row_group(k).num_rows for m in written for k in range(m.num_row_groups)) < 12
+
+
 def test_product_equals_dense_matrices():
     rng = np.random.default_rng(3)
     for _ in range(50):
