@@ -7,7 +7,9 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
+from invoicelake.functions import canonical_json
 from invoicelake.functions.canonical_json import canonical_hash_of_text
 from invoicelake.jobs import ingest_jobs
 from invoicelake.operators import ingest
@@ -103,6 +105,18 @@ def test_rerun_on_own_state_changes_nothing(spark, sf001, scratch_dir):
     assert sorted(map(tuple, store.read("file_registry").collect())) == reg_1
 
 
+def test_contents_take_no_part_in_the_classification(spark, sf001, scratch_dir):
+    store = ingest_jobs.seed_store(spark, sf001, scratch_dir)
+    files = read_landing_table(spark, sf001).limit(20)
+    ingest_jobs.execute_ingestion(spark, store, files, "run_1", RUN_TS)
+    assert "content" not in spark.read.parquet(f"{scratch_dir}/_runs/run_1/classified").columns
+
+
+@pytest.mark.parametrize("helper", [canonical_json._parse_extraction])
+def test_texts_stay_in_arrow_batches(helper):
+    assert helper.evalType == PythonEvalType.SQL_SCALAR_ARROW_UDF
+
+
 def test_uncommitted_write_is_invisible(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.write("t", spark.range(3))
