@@ -12,7 +12,7 @@ from pyspark.util import PythonEvalType
 from invoicelake.functions import canonical_json
 from invoicelake.functions.canonical_json import canonical_hash_of_text
 from invoicelake.jobs import ingest_jobs
-from invoicelake.operators import ingest
+from invoicelake.operators import fixtures, ingest
 from invoicelake.sources.landing import read_landing_table
 from invoicelake.sources.state import TableStore
 from invoicelake.sources.tables import read_table
@@ -112,7 +112,7 @@ def test_contents_take_no_part_in_the_classification(spark, sf001, scratch_dir):
     assert "content" not in spark.read.parquet(f"{scratch_dir}/_runs/run_1/classified").columns
 
 
-@pytest.mark.parametrize("helper", [canonical_json._parse_extraction])
+@pytest.mark.parametrize("helper", [canonical_json._parse_extraction, fixtures._anonymize_payload])
 def test_texts_stay_in_arrow_batches(helper):
     assert helper.evalType == PythonEvalType.SQL_SCALAR_ARROW_UDF
 
