@@ -221,13 +221,14 @@ def _one_pivot_each(likely: DataFrame, percent: int) -> DataFrame:
     return likely.groupBy("a").agg(F.min_by("b", order).alias("b"))
 
 
-def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Pairs that share a band but no group and may reach the threshold.
-
-    In a band of few members they are joined pair by pair.  In a larger band,
-    members travel in blocks with their sets, and a task compares a block of
-    those outside the band's main group with another block; only pairs that
-    all but surely reach the threshold become rows.
+def _across_groups(grouped: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """For bands with several groups: pairs (a, b) that may reach the threshold, and links that do.
+
+    In a band of few members, those of different groups are joined pair by pair.
+    In a larger band, members travel in blocks with their full sets, and a task
+    compares a block of those outside the band's main group with another block.
+    It returns a link only if it joins two groups that its earlier links haven't
+    joined, so a group of many copies gives no more links than it has members.
     """
     mixed = _mixed_bands(grouped, PIVOT_ROUNDS).select("band", F.col("pivot.component").alias("main"), "members")
     open_rows = scratch.save(grouped.join(mixed, "band"), "open")
@@ -248,7 +249,7 @@ def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int, scr
         (F.col("component") != F.col("main")).alias("outside"),
         F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_MEMBERS)).alias("block"),
     )
-    sets = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_short_sets, "id long, hashes binary")
+    sets = texts.join(many.select("id").distinct(), "id", "left_semi").mapInArrow(_full_sets, "id long, hashes binary")
     sets = scratch.save(sets, "sets")
     many = scratch.save(many.join(sets, "id"), "blocks")
     scratch.remove(sets)
@@ -260,37 +261,48 @@ def _pairs_across_groups(grouped: DataFrame, texts: DataFrame, percent: int, scr
         .select("left", "right")
         .mapInArrow(_compare_blocks(percent), "a long, b long")
     )
-    return paired.union(compared).distinct()
+    return paired.distinct(), compared
 
 
-def _short_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets with 32 bits per shingle."""
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = [np.unique(s.astype(np.uint32)).tobytes() for s in shingle_sets(batch.column(1), SHINGLE_WORDS)]
+        hashes = [s.tobytes() for s in shingle_sets(batch.column(1), SHINGLE_WORDS)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["id", "hashes"])
 
 
 def _compare_blocks(percent: int):
-    # Short hashes may make two shingles equal; one percent less leaves room for that.
-    needed = (percent - 1) / 100
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[int, int] = {}
+
+        def group_of(component: int) -> int:
+            """The group that ``component`` belongs to by the links found so far."""
+            while (above := joined.get(component, component)) != component:
+                joined[component] = joined.get(above, above)
+                component = above
+            return component
+
         for batch in batches:
             found: list[tuple[int, int]] = []
             for row in range(batch.num_rows):
                 left, right = (batch.column(k)[row].as_py() for k in (0, 1))
-                sets = [np.frombuffer(m["hashes"], np.uint32) for m in right]
+                sets = [np.frombuffer(m["hashes"], np.uint64) for m in right]
                 sizes = np.array([len(s) for s in sets])
                 owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-                components = np.array([m["component"] for m in right])
+                groups = np.array([group_of(m["component"]) for m in right])
                 for one in left:
-                    own = np.frombuffer(one["hashes"], np.uint32)
+                    own, group = np.frombuffer(one["hashes"], np.uint64), group_of(one["component"])
+                    if not len(own) or (groups == group).all():
+                        continue
                     at = np.minimum(np.searchsorted(own, values), len(own) - 1)
                     common = np.bincount(owner[own[at] == values], minlength=len(sets))
-                    similar = (common >= needed * (len(own) + sizes - common)) & (components != one["component"])
-                    found += [tuple(sorted((one["id"], right[k]["id"]))) for k in np.flatnonzero(similar)]
+                    similar = 100 * common >= percent * (len(own) + sizes - common)
+                    while len(apart := np.flatnonzero(similar & (groups != group))):
+                        found.append((one["id"], right[apart[0]]["id"]))
+                        other = groups[apart[0]]
+                        joined[int(other)] = group
+                        groups[groups == other] = group
             if found:
-                pairs = np.unique(np.array(found, np.int64), axis=0)
+                pairs = np.array(found, np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return compare
@@ -344,9 +356,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
             members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped"
         )
         scratch.remove(before)
-    across = _pairs_across_groups(grouped, texts, percent, scratch)
+    across, certain = _across_groups(grouped, texts, percent, scratch)
     more_links = _links(_likely(across, classes, percent).select("a", "b"), texts, percent)
-    final = connected_components(more_links.union(groups.select("id", "component")))
+    final = connected_components(more_links.union(certain).union(groups.select("id", "component")))
     scratch.keep_only(sketched, classes)
     # Classes whose documents share an id are one node already; copies of a class follow their smallest id.
     same_id = sketched.join(classes.select("set_tag", F.col("id").alias("class_id")), "set_tag", "left")

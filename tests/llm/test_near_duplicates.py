@@ -3,9 +3,10 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from invoicelake.llm.near_duplicates import estimated_similarity, near_duplicate_groups, registers_of
+from invoicelake.llm.near_duplicates import _compare_blocks, estimated_similarity, near_duplicate_groups, registers_of
 from invoicelake.llm.text_arrays import mix
 
 
@@ -59,6 +60,20 @@ def test_large_group_of_drifting_copies(spark):
     assert sum(r.kept for r in found) == 1
 
 
+def test_block_comparison_returns_no_more_links_than_members():
+    shingle_hashes = np.unique(np.random.default_rng(0).integers(0, 2**63, 200).astype(np.uint64))
+    members = [{"id": k, "component": k, "hashes": np.delete(shingle_hashes, k).tobytes()} for k in range(100)]
+    kind = pa.list_(pa.struct([("id", pa.int64()), ("component", pa.int64()), ("hashes", pa.binary())]))
+    blocks = [members[:50], members[50:]]
+    batch = pa.RecordBatch.from_arrays([pa.array(2 * blocks, kind), pa.array(blocks + blocks[::-1], kind)], ["left", "right"])
+    links = [tuple(r.values()) for found in _compare_blocks(75)([batch]) for r in found.to_pylist()]
+    assert len(links) == 99
+    reached = {0}
+    for _ in links:
+        reached |= {x for link in links if reached & set(link) for x in link}
+    assert reached == set(range(100))
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = near_duplicate_groups(odd_docs).collect()
     assert len(found) == odd_docs.count()
