@@ -65,6 +65,8 @@ class IngestionPlan:
     raw: DataFrame
     registry: DataFrame
     dead_letter: DataFrame
+    new_raw: DataFrame  # rows that replace those of their pdf hash in the raw table
+    updated_registry: DataFrame  # likewise in the registry
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -217,7 +219,7 @@ def plan_ingestion(
     dead = files.filter(F.col("fail_reason").isNotNull()).select(
         "file_path", "file_name", F.col("fail_reason").alias("reason"), "content"
     )
-    return IngestionPlan(classified, log, raw_state, registry_state, dead)
+    return IngestionPlan(classified, log, raw_state, registry_state, dead, new_raw, updated)
 
 
 def run_summary(log: DataFrame) -> DataFrame:

@@ -116,3 +116,31 @@ def test_build_counts_match_relations(spark, sf001):
         "build_dim_date": W.dim_date_job,
     }
     assert counts == {name: job(spark, sf001).count() for name, job in jobs.items()}
+
+
+def test_upsert_replaces_all_rows_of_its_keys(spark, scratch_dir):
+    from invoicelake.sources import state
+
+    store = state.TableStore(spark, scratch_dir)
+    schema = "v string, k int"
+    store.write("t", spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("n", None)], schema))
+    store.commit(upsert={"t": (spark.createDataFrame([("c", 2), ("d", 2), ("e", 3), ("m", None)], schema), "k")})
+    store.commit(upsert={"t": (spark.createDataFrame([("f", 3)], schema), "k")})
+    rows = Counter({("a", 1): 1, ("c", 2): 1, ("d", 2): 1, ("f", 3): 1, ("n", None): 1, ("m", None): 1})
+    assert Counter(map(tuple, store.read("t").collect())) == rows
+    for i in range(state.MERGE_AFTER):
+        store.commit(upsert={"t": (spark.createDataFrame([(f"g{i}", 1)], schema), "k")})
+    rows[("a", 1)] = 0
+    rows[(f"g{state.MERGE_AFTER - 1}", 1)] = 1
+    assert Counter(map(tuple, store.read("t").collect())) == +rows
+    assert len(store._versions("t")) < state.MERGE_AFTER
+
+
+def test_ingestion_writes_only_new_raw_rows(spark, sf001, scratch_dir):
+    store = ingest_jobs.seed_store(spark, sf001, scratch_dir)
+    seeded = spark.read.parquet(f"{scratch_dir}/raw_extractions/*").count()
+    files = read_landing_table(spark, sf001)
+    run_id, ts = ingest_jobs.run_stamp(files, store.read("raw_extractions"), store.read("file_registry"))
+    ingest_jobs.execute_ingestion(spark, store, files, run_id, ts)
+    written = spark.read.parquet(f"{scratch_dir}/raw_extractions/*").count() - seeded
+    assert written == store.read("raw_extractions").filter(f"run_id = '{run_id}'").count()
