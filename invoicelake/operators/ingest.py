@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.functions.canonical_json import parse_extraction
 from invoicelake.functions.ordering import lag_within_key
-from invoicelake.sources.tables import new_run_dir
+from invoicelake.sources.tables import bound_arrow_batches, new_run_dir
 
 INSERTED = "inserted_new_document"
 SKIPPED = "skipped_unchanged"
@@ -71,6 +71,7 @@ class IngestionPlan:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Landing files with their parse result and failure reason (NULL when loadable)."""
+    bound_arrow_batches(files.sparkSession)
     carried = [c for c in ("modified_at",) if c in files.columns]
     parsed = files.select(
         "file_path", "file_name", *carried, "content", parse_extraction(F.col("content")).alias("p")

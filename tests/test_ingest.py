@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.util import PythonEvalType
@@ -139,3 +140,18 @@ def test_dead_letter_reasons(spark):
     got = {r.file_name: r.fail_reason for r in ingest.parse_files(df).collect()}
     assert got == {"1.json": "invalid_json", "2.json": "invalid_json", "3.json": "invalid_json",
                    "4.json": "missing_pdf_hash", "5.json": None, "6.json": "invalid_json"}
+
+
+def test_large_files_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    # Made-up files of 1 MB each.
+    files = spark.range(0, 40, 1, 1).select(
+        F.col("id").cast("string").alias("file_path"), F.lit("f").alias("file_name"),
+        F.concat(F.lit('{"a": "'), F.repeat(F.lit("x"), 1_000_000), F.lit('"}')).alias("content"),
+    )
+    parsed = ingest.parse_files(files)
+    assert parsed.filter("fail_reason = 'missing_pdf_hash'").count() == 40
+    assert files.select(batch_bytes("content").alias("n")).agg(F.max("n")).first()[0] < 12_000_000
