@@ -4,8 +4,9 @@ Raw documents arrive as files in load order.  Both the document log and the
 fact table are laid out by a hash bucket of the order key, so a micro-batch
 only touches the buckets of the orders it changes:
 
-1. the batch's documents, with their order key and bucket computed once,
-   are appended to the document log (partitioned by bucket);
+1. the batch's documents are parsed once and appended to the document log
+   (partitioned by bucket) as staged rows, without their payloads: sorting
+   and shuffling the log would otherwise hold whole payloads in memory;
 2. the orders the batch touched are re-consolidated from every logged
    document of those orders (latest version per document id), reading only
    their buckets (partition pruning) and only their keys (semi-join);
@@ -57,15 +58,9 @@ def apply_document_batch(
     buckets: int = BUCKETS,
 ) -> None:
     """Fold one batch of raw documents into the bucketed order fact under ``root``."""
-    columns = batch.columns
-    parsed = staging.with_payload(batch)
-    keyed = parsed.select(
-        *columns,
-        F.coalesce(
-            staging.jtext(staging.PAYLOAD, "$.transaction_identity.merge_key"),
-            staging.jtext(staging.PAYLOAD, "$.transaction_identity.order_id"),
-        ).alias(ORDER_KEY),
-    ).withColumn("bucket", bucket_of(ORDER_KEY, buckets))
+    documents = staging.stage_documents(batch)
+    columns = documents.columns
+    keyed = documents.withColumn(ORDER_KEY, conform.order_key_expr()).withColumn("bucket", bucket_of(ORDER_KEY, buckets))
     work_root(spark)
     keyed = keyed.checkpoint(eager=True)
     keyed.write.mode("append").partitionBy("bucket").parquet(f"{root}/{DOCUMENT_LOG}")
@@ -77,7 +72,7 @@ def apply_document_batch(
     log = spark.read.parquet(f"{root}/{DOCUMENT_LOG}").filter(F.col("bucket").isin(touched))
     docs = log.join(affected.select(ORDER_KEY), ORDER_KEY, "left_semi")
     latest = docs.groupBy("document_id").agg(F.max_by(F.struct(*columns), F.col("loaded_at")).alias("d"))
-    orders = conform.consolidate_orders(staging.stage_documents(latest.select("d.*")))
+    orders = conform.consolidate_orders(latest.select("d.*"))
     recomputed = marts.build_fct_orders(orders, residences, career_stages).withColumn(
         "bucket", bucket_of("natural_order_key", buckets)
     )
