@@ -155,3 +155,8 @@ def test_large_files_reach_python_in_small_batches(spark):
     parsed = ingest.parse_files(files)
     assert parsed.filter("fail_reason = 'missing_pdf_hash'").count() == 40
     assert files.select(batch_bytes("content").alias("n")).agg(F.max("n")).first()[0] < 12_000_000
+
+
+def test_a_filter_on_parsed_files_parses_them_once(spark, sf001):
+    failed = ingest_jobs.ingest_dead_letter_job(spark, sf001)
+    assert failed._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
