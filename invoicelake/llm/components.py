@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from invoicelake.llm.storage import Scratch
 
+#: Links that one task handles: fewer links take fewer tasks than a shuffle has partitions.
+LINKS_PER_TASK = 1 << 17
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return (node, component) for every node of ``links(a, b)``; component = smallest node reached.
@@ -15,12 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     then follows that component's own component, so long chains shrink by
     more than half.  A node with very many links only adds rows to
     aggregates that combine before the shuffle.  Rounds end when none
-    changes anything.  Links with a NULL end are ignored.
+    changes anything.  Links with a NULL end are ignored.  ``links`` is
+    computed once.
     """
     scratch = Scratch()
-    both = links.filter("a <> b").select("a", "b")
-    both = scratch.save(both.union(both.select("b", "a")).distinct(), "links")
-    labels = scratch.save(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
+    directions = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = scratch.save(links.filter("a <> b").select(F.inline(directions)).distinct(), "links")
+    tasks = both.count() // LINKS_PER_TASK + 1
+    labels = scratch.save(
+        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")).coalesce(tasks), "labels"
+    )
     kept = labels
     while True:
         near = (
@@ -35,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         stepped = scratch.save(
             lower.join(roots, lower.component == roots.root).select(
                 "node", F.least("component", "root_component").alias("component"), "old"
-            ),
+            ).coalesce(tasks),
             "labels",
         )
         changed = stepped.filter("component <> old").limit(1).count()
