@@ -30,6 +30,29 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def queue_place(doc_id: Column, size: Column, seed: int = 17) -> Column:
+    """A document's place in the queue of its source, to compare with other places."""
+    shuffled = F.xxhash64(doc_id, size, F.lit(seed))
+    return F.struct(F.pmod(shuffled, F.lit(SLICES)).cast("int").alias("slice"), shuffled.alias("shuffled"))
+
+
+def last_places(mix: DataFrame, seed: int = 17) -> DataFrame:
+    """Where each source's queue ends in every turn of a mix: source, lasts.
+
+    ``mix`` comes from :func:`mix_sources` with the same seed.  A document with
+    words is taken as often as ``lasts`` holds places that aren't before its own, so
+    large tables can be mixed without joining their documents one by one.
+    """
+    return (
+        mix.filter("size > 0 and repeats > 0")
+        .select("source", queue_place(F.col("doc_id"), F.col("size"), seed).alias("place"), F.explode(F.sequence(F.lit(1), "repeats")).alias("turn"))
+        .groupBy("source", "turn")
+        .agg(F.max("place").alias("last"))
+        .groupBy("source")
+        .agg(F.collect_list("last").alias("lasts"))
+    )
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """Targets from ``sizes(source, source_size)``, one row per source.
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from invoicelake.sources.tables import new_run_dir
@@ -13,9 +17,7 @@ def saved(df: DataFrame, label: str, **options: object) -> DataFrame:
     Later steps start from the written rows, so a lost executor costs only
     its own tasks and nothing is computed twice.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch().save(df, label, **options)
 
 
 class Scratch:
@@ -24,9 +26,12 @@ class Scratch:
     def __init__(self) -> None:
         self._made: list[tuple[DataFrame, str]] = []
 
-    def save(self, df: DataFrame, label: str) -> DataFrame:
+    def save(self, df: DataFrame, label: str, **options: object) -> DataFrame:
         path = new_run_dir(df.sparkSession, label)
-        df.write.parquet(path)
+        around = _around.get()
+        if around is not None:
+            around._made.append((df, path))
+        df.write.options(**options).parquet(path)
         table = df.sparkSession.read.schema(df.schema).parquet(path)
         self._made.append((table, path))
         return table
@@ -42,3 +47,18 @@ class Scratch:
     def keep_only(self, *tables: DataFrame) -> None:
         """Remove all saved tables but ``tables``."""
         self.remove(*[table for table, _ in self._made if not any(table is t for t in tables)])
+
+
+_around: ContextVar[Scratch | None] = ContextVar("around", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove all tables that were saved inside the block at its end, so write what reads them inside as well."""
+    scratch = Scratch()
+    token = _around.set(scratch)
+    try:
+        yield
+    finally:
+        _around.reset(token)
+        scratch.keep_only()

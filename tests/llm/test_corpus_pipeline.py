@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import os
+
 from corpus_pipeline import STAGES, run
+from invoicelake.llm.storage import saved, temporary_tables
 
 
 def test_stages_pass_on_documents(spark, sf01):
@@ -30,3 +33,22 @@ def test_odd_rows_and_clashing_columns(spark, odd_docs, no_docs):
 
 def test_run(spark, sf001):
     assert run(spark, sf001).count() > 50
+
+
+def test_mixing_leaves_texts_in_place(spark):
+    """Documents are matched with their source's figures, so their texts don't move between tasks."""
+    text = "some words that make a text of a document "
+    rows = [(i, f"{text * 3}{i}", "en", f"s{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = STAGES[3][1](spark, docs, "")
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "doc_id" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_tables_of_a_finished_stage_are_removed(spark):
+    with temporary_tables():
+        table = saved(spark.range(5), "numbers")
+        assert table.count() == 5
+        folder = table.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
