@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import tempfile
 from collections import Counter
 
 import pytest
 
 from invoicelake.jobs import ingest_jobs, state_jobs
+from invoicelake.operators.incremental import orders_delta
+from invoicelake.operators.staging import RAW_COLUMNS
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.landing import read_landing_table
 from invoicelake.sources.tables import read_table
@@ -49,6 +54,35 @@ def test_incremental_matches_delete_insert_definition(spark, sf001, scratch_dir,
     assert not state_jobs.update_fact(store, state_jobs._warehouse(spark, sf001, store), fact)
 
 
+def test_order_delta_takes_whole_orders_in_one_pass(spark):
+    """Made-up documents: (document_id, loaded on day, merge key, order id, items total)."""
+    docs = [("a", 1, "m1", None, 1.0), ("b", 3, "m1", None, 2.0), ("b", 3, "m1", None, 2.0), ("c", 1, None, "o2", 4.0),
+            ("d", 3, None, None, 8.0), ("e", None, "m3", None, 16.0), ("f", 3, None, "o4", None)]
+    rows = [
+        (d, f"2024-01-0{day}" if day else None,
+         json.dumps({"transaction_identity": {"merge_key": m, "order_id": o}, "amount_summary": {"items_total_amount": t}}))
+        for d, day, m, o, t in docs
+    ] + [("g", "2024-01-03", "no JSON"), ("h", "2024-01-03", None)]
+    others = [c for c in RAW_COLUMNS if c not in ("document_id", "loaded_at")]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/raw"
+    spark.createDataFrame(rows, "document_id string, at string, raw_json string").selectExpr(
+        "document_id", "cast(at as timestamp_ntz) as loaded_at", "raw_json", *(f"'' as {c}" for c in others)
+    ).write.parquet(path)
+    homes = spark.createDataFrame([], "address_id string, city string, postcode string, valid_from date, valid_to date")
+    stages = spark.createDataFrame([], "career_stage string, valid_from date, valid_to date")
+    wh = Warehouse(spark.read.parquet(path), homes, stages)
+
+    def found(mark):
+        delta = orders_delta(wh, mark)
+        assert delta._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+        return {r.natural_order_key: (r.source_document_count, r.items_total_amount) for r in delta.collect()}
+
+    changed = {"m1": (3, 5.0), "o4": (1, 0.0)}
+    assert found(dt.datetime(2024, 1, 2)) == changed
+    assert found(dt.datetime(2024, 1, 3)) == {}
+    assert found(None) == changed | {"o2": (1, 4.0), "m3": (1, 16.0)}
+
+
 def _simulate_scd2(captures, checked):
     snap = {}
     out = []
