incremental_fct_orders: stage documents before merging the raw table's versions

Symptom: Once a load had replaced documents, every update of a fact sent all payload texts through a shuffle and a sort, only to leave out the replaced rows.
Evidence: On 0.01 GB the step that computes the order delta wrote 22.7 of the query's 51 MB of shuffle. Its join of the table's versions carried raw_json.
Fix: A table can be read with a staging step that runs on each version before the join. The facts stage documents and components this way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2005 -> 1603 s, shuffle 6.48 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 7.32 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 340 -> 272 MB; at 6 GB of input CPU 8438 -> 6967 s, shuffle 40.52 -> 21.75 GB, spill 0.00 -> 0.00 GB, read 54.45 -> 43.84 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1865 -> 1521 s, shuffle 6.48 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 7.32 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 340 -> 272 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from invoicelake.jobs.ingest_jobs import execute_ingestion, run_stamp, seed_store
 from invoicelake.operators import incremental, marts
 from invoicelake.operators.snapshot import update_snapshot
+from invoicelake.operators.staging import stage_components, stage_documents
 from invoicelake.plans.warehouse import Warehouse
 from invoicelake.sources.landing import read_landing_table
 from invoicelake.sources.state import TableStore
@@ -30,11 +31,14 @@ _FACTS = {
 
 
 def _warehouse(spark: SparkSession, tables_dir: str, store: TableStore) -> Warehouse:
-    return Warehouse(
+    wh = Warehouse(
         store.read("raw_extractions"),
         read_table(spark, tables_dir, "residences"),
         read_table(spark, tables_dir, "career_stages"),
     )
+    for relation, staged in (("stage_documents", stage_documents), ("stage_components", stage_components)):
+        wh.use(relation, store.read("raw_extractions", staged))
+    return wh
 
 
 def update_fact(store: TableStore, wh: Warehouse, fact: str) -> bool:

@@ -21,6 +21,7 @@ upserts the table is written anew as one version.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,11 +78,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, staged: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows of a table, or what ``staged`` makes of them.
+
+        ``staged`` turns each row into any number of rows and keeps the key column.  It runs before
+        the versions are merged, so wide columns that it only reads stay out
+        of the merge's join.
+        """
         versions = self._versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self._merged(name, versions)
+        return self._merged(name, versions, staged)
 
     def _versions(self, name: str) -> list[str]:
         """The newest full version of a table and the upserts after it, in commit order."""
@@ -94,17 +101,19 @@ class TableStore:
                     versions.append(v)
         return versions
 
-    def _merged(self, name: str, versions: list[str]) -> DataFrame:
+    def _merged(
+        self, name: str, versions: list[str], staged: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Rows of the newest of ``versions`` that has their key; an upsert's first column is its key."""
-        full, *upserts = [self.spark.read.parquet(f"{self.root}/{name}/{v}") for v in versions]
+        stored = [self.spark.read.parquet(f"{self.root}/{name}/{v}") for v in versions]
+        full, *upserts = [staged(df) for df in stored] if staged else stored
         if not upserts:
             return full
-        key = upserts[0].columns[0]
+        key = stored[1].columns[0]
+        # A stored row replaces those of its key even if nothing is staged from it.
+        keys = [df.select(F.col(key).alias("_key"), F.lit(-i).alias("_age")) for i, df in enumerate(stored)]
+        newest = reduce(DataFrame.unionByName, keys[1:]).groupBy("_key").agg(F.min("_age").alias("_newest"))
         numbered = [df.withColumn("_age", F.lit(-i)) for i, df in enumerate([full, *upserts])]
-        newest = (
-            reduce(DataFrame.unionByName, [df.select(F.col(key).alias("_key"), "_age") for df in numbered[1:]])
-            .groupBy("_key").agg(F.min("_age").alias("_newest"))
-        )
         rows = reduce(DataFrame.unionByName, numbered).join(newest, F.col(key) == F.col("_key"), "left")
         return rows.filter(F.col("_newest").isNull() | (F.col("_age") == F.col("_newest"))).select(*full.columns)
 

@@ -170,6 +170,35 @@ def test_upsert_replaces_all_rows_of_its_keys(spark, scratch_dir):
     assert len(store._versions("t")) < state.MERGE_AFTER
 
 
+def test_staged_rows_are_merged_without_the_text_they_come_from(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from invoicelake.sources.state import TableStore
+
+    store = TableStore(spark, scratch_dir)
+    schema = "k string, words string"
+    store.write("t", spark.createDataFrame([("a", "x y"), ("b", "z"), (None, "n"), ("c", "v"), ("c", "v")], schema))
+    store.commit(upsert={"t": (spark.createDataFrame([("a", None), ("d", "u"), ("d", "u"), (None, "m")], schema), "k")})
+    df = store.read("t", lambda t: t.select("k", F.explode(F.split("words", " ")).alias("word")))
+    # The new row of a has no words, and its old ones are gone all the same.
+    assert Counter(map(tuple, df.collect())) == Counter(
+        [("b", "z"), (None, "n"), ("c", "v"), ("c", "v"), ("d", "u"), ("d", "u"), (None, "m")])
+    warehouse = TableStore(spark, scratch_dir + "/raw")
+    row = spark.createDataFrame([("p",)], "pdf_hash string").selectExpr(
+        "pdf_hash", "timestamp_ntz'2024-01-01' as loaded_at", "'{}' as raw_json",
+        *(f"'' as {c}" for c in RAW_COLUMNS if c not in ("pdf_hash", "loaded_at")))
+    warehouse.write("raw_extractions", row)
+    warehouse.commit(upsert={"raw_extractions": (row, "pdf_hash")})
+    homes = spark.createDataFrame([], "address_id string, city string, postcode string, valid_from date, valid_to date")
+    homes.write.parquet(scratch_dir + "/residences.parquet")
+    homes.write.parquet(scratch_dir + "/career_stages.parquet")
+    wh = state_jobs._warehouse(spark, scratch_dir, warehouse)
+    for relation in (wh.stage_documents, wh.stage_components):
+        plan = relation._jdf.queryExecution().optimizedPlan().toString()
+        above = plan[:plan.index("Union")]
+        assert "Join" in above and "parse" not in above.lower()
+
+
 def test_ingestion_writes_only_new_raw_rows(spark, sf001, scratch_dir):
     store = ingest_jobs.seed_store(spark, sf001, scratch_dir)
     seeded = spark.read.parquet(f"{scratch_dir}/raw_extractions/*").count()
