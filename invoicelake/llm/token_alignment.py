@@ -216,7 +216,7 @@ def place_type(n_pairs: int) -> np.dtype:
 
 
 def _blocks(paths: tuple[str, str]):
-    """One row per block of documents: their figures, the id pairs linked in the block, and each link's place among those."""
+    """One row per block of documents: their figures, the id pairs linked in the block, and each link's place among those, in order within a document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = _aligned(paths)
@@ -228,7 +228,10 @@ def _blocks(paths: tuple[str, str]):
                 pairs = np.repeat(found.ids[0] << ID_BITS, per_token) + found.ids[1][found.links.columns]
                 docs = np.repeat(found.texts[0], per_token)
                 distinct, place = np.unique(pairs, return_inverse=True)
-                cells = np.unique(docs * max(len(distinct), 1) + place)
+                width = max(len(distinct), 1)
+                # Only sums over a document's links are needed. In order, links of the same pair lie together and compress well.
+                ordered = np.sort(docs * width + place)
+                cells = ordered[np.diff(ordered, prepend=-1) > 0]
                 sizes = [np.diff(g.starts) for g in found.groups]
                 # Tokens that share a group: the row sizes give their number without listing them.
                 shared = np.zeros(n, np.int64)
@@ -239,10 +242,10 @@ def _blocks(paths: tuple[str, str]):
                     shared,
                     [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
                     distinct,
-                    np.bincount(cells % max(len(distinct), 1), minlength=len(distinct)),
+                    np.bincount(cells % width, minlength=len(distinct)),
                 ]
                 types = [pa.int64()] * 6 + [pa.string()] + [pa.int64()] * 2
-                links = place.astype(place_type(len(distinct))).tobytes()
+                links = (ordered % width).astype(place_type(len(distinct))).tobytes()
                 lists = [pa.ListArray.from_arrays([0, len(c)], pa.array(c, t)) for c, t in zip(columns, types, strict=True)]
                 names = [field.split()[0] for field in _BLOCKS.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists, pa.array([links], pa.binary())], names)

@@ -105,6 +105,22 @@ def test_saved_blocks_come_in_small_row_groups(spark, monkeypatch):
     assert max(m.row_group(k).num_rows for m in written for k in range(m.num_row_groups)) < 12
 
 
+def test_saved_links_are_in_order_within_each_document(spark):
+    # Made-up texts with repeated words, a repeated row and rows without tokens.
+    rows = [(1, "one two one two one"), (2, None), (3, "two one two"), (3, "two one two"), (4, ""), (None, "three two one one")]
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folders = f"{shared.removeprefix('file:')}/token-blocks-*/*.parquet"
+    earlier = set(glob.glob(folders))
+    report = alignment_report(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert Counter(r.doc_id for r in report) == Counter(k for k, _ in rows)
+    blocks = [b for f in set(glob.glob(folders)) - earlier for b in pq.read_table(f).to_pylist()]
+    assert sum(sum(b["n_links"]) for b in blocks) == sum(r.n_links for r in report) > 0
+    for b in blocks:
+        places = np.frombuffer(b["links"], token_alignment.place_type(len(b["pairs"])))
+        for links in np.split(places, np.cumsum(b["n_links"])[:-1]):
+            assert links.tolist() == sorted(links.tolist())
+
+
 def test_product_equals_dense_matrices():
     rng = np.random.default_rng(3)
     for _ in range(50):
